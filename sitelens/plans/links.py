@@ -91,6 +91,18 @@ def missing_link_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     return lk.missing_targets(parsed, vertices)
 
 
+def link_rankings(spark: SparkSession, base_dir: str, glob: str = DEFAULT_GLOB, term: str = DEFAULT_TOPIC,
+                  iterations: int = 5) -> DataFrame:
+    """The link job's ranks without writing text: ``graph`` is ``all`` or the topic term."""
+    lines = read_shard_lines(read_table(spark, base_dir, "articles"), glob)
+    vertices, edges = link_graph(lk.parse_articles(lines, keep=()))
+    everything = ranked_vertices(vertices, edges, iterations)
+    kept, inside = topic_subgraph(vertices, edges, term)
+    topical = ranked_vertices(kept, inside, iterations)
+    return (everything.select(F.lit("all").alias("graph"), "id", "title", "rank")
+            .unionByName(topical.select(F.lit(term).alias("graph"), "id", "title", "rank")))
+
+
 # ---------------------------------------------------------------- job
 
 def article_links_job(spark: SparkSession, input_path: str, output_path: str, glob: str = DEFAULT_GLOB,

@@ -98,7 +98,8 @@ class TrendingWriter:
     Per batch it (1) records the changed counts in a count log partitioned by window end,
     (2) re-reads only the touched windows' partitions, takes their latest counts and ranks
     the top ``k``, (3) rewrites one folder of ``(count,tag)`` lines per touched window end,
-    and (4) passes each touched window's top list to ``report``. Every write replaces the
+    and (4) passes each touched window's top list to ``report`` (one collect of at most
+    ``k`` rows per touched window). Every write replaces the
     partitions it touches, so replaying a batch leaves the same output.
     """
 
@@ -127,8 +128,10 @@ class TrendingWriter:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_end_ms").text(self.output_path))
         if self.report is not None:
-            for end in sorted(touched):
-                rows = top.where(F.unix_millis("window_end") == end).orderBy("rank").collect()
+            by_window: dict = {}
+            for row in top.orderBy("window_end", "rank").collect():
+                by_window.setdefault(row["window_end"], []).append(row)
+            for end, rows in by_window.items():
                 self.report(end, rows)
         top.unpersist()
 

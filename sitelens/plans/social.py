@@ -164,21 +164,23 @@ def social_graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return person_summary(people, likes)
 
 
-def social_graph_job(spark: SparkSession, people_path: str, likes_path: str, output_path: str,
-                     report=print) -> DataFrame:
-    """Summarise a social graph per person and write the summary as Parquet.
-
-    ``report`` receives three small listings as they are produced: people older than 30,
-    positive likes (strong ones marked), and people whose in-degree equals their out-degree.
-    Each listing is streamed to the callback with ``toLocalIterator``, one partition at a
-    time, so the driver never holds a whole listing.
+def social_graph_job(spark: SparkSession, people_path: str, likes_path: str, output_path: str) -> DataFrame:
+    """Summarise a social graph per person and write the results under ``output_path``.
+
+    ``summary/`` holds the per-person summary as Parquet. The three reports, people older
+    than 30, positive likes (strong ones marked with `` !``), and people whose in-degree
+    equals their out-degree, are written as text folders ``over30/``, ``likes/`` and
+    ``balanced/``: they grow with the graph, so executors write them instead of the driver
+    printing them. Returns the summary.
     """
     people = spark.read.parquet(people_path)
     likes = spark.read.parquet(likes_path)
+    out = output_path.rstrip("/")
     summary = person_summary(people, likes).persist()
+    summary.write.mode("errorifexists").parquet(f"{out}/summary")
     msgs = graph_messages(people, likes, summary)
     for kind in ("over30", "like", "balanced"):
-        for row in msgs.where(F.col("kind") == kind).toLocalIterator():
-            report(row["message"])
-    summary.write.mode("errorifexists").parquet(output_path)
+        folder = "likes" if kind == "like" else kind
+        msgs.where(F.col("kind") == kind).select(F.col("message").alias("value")).write.mode(
+            "errorifexists").text(f"{out}/{folder}")
     return summary

@@ -84,13 +84,17 @@ def test_article_links_job(spark, scratch):
 
 
 def test_social_graph_job(spark, small_dir, scratch):
-    said = []
-    summary = social.social_graph_job(spark, f"{small_dir}/people.parquet", f"{small_dir}/likes.parquet",
-                                      os.path.join(scratch, "summary"), report=said.append)
+    out = os.path.join(scratch, "graph")
+    summary = social.social_graph_job(spark, f"{small_dir}/people.parquet", f"{small_dir}/likes.parquet", out)
     people = read_table(spark, small_dir, "people")
     assert summary.count() >= people.count()
-    assert spark.read.parquet(os.path.join(scratch, "summary")).count() == summary.count()
-    assert any(" likes " in s for s in said) and any("years old" in s for s in said)
+    assert spark.read.parquet(os.path.join(out, "summary")).count() == summary.count()
+    likes = [line for f in _lines(os.path.join(out, "likes")) for line in f]
+    positive = read_table(spark, small_dir, "likes").where("weight > 0").count()
+    assert len(likes) == positive and all(" likes " in s for s in likes)
+    over = [line for f in _lines(os.path.join(out, "over30")) for line in f]
+    assert over and all(s.endswith("years old") for s in over)
+    assert _lines(os.path.join(out, "balanced"))
 
 
 def test_degree_law(spark, small_dir):

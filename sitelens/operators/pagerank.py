@@ -92,17 +92,37 @@ def converged_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
 
 
 def _iterate_to_fixpoint(vertices, shares, store, reset, tolerance, max_iterations, check_every):
+    """Power iteration with a rigorous stop and an extrapolation step.
+
+    The stopping bound holds after any starting vector, because the update is a
+    contraction: for y = T(x), |y - r*| <= (1 - reset) / reset * |y - x| in the L1 norm.
+    That leaves room to speed convergence: two consecutive checked rounds give the observed
+    contraction ratio q = |x2 - x1| / |x1 - x0|, and the vector is moved to
+    x2 + (x2 - x1) * q / (1 - q), where a geometrically shrinking error would end up. The
+    next rounds run from there and the bound decides when to stop.
+    """
     factor = (1.0 - reset) / reset
     state = _step(None, shares, reset, reset)
+    previous_delta = None
     for i in range(2, max_iterations + 1):
         new = _step(state, shares, reset, reset)
-        if i % check_every == 0:
-            # Both states cover the vertices with incoming edges; all others stay at reset.
-            paired = store.save(new.join(state.select("id", F.col("rank").alias("old")), "id", "full"))
-            delta = paired.agg(F.sum(F.abs(F.coalesce("rank", F.lit(reset)) - F.coalesce("old", F.lit(reset))))).first()[0]
-            state = paired.where(F.col("rank").isNotNull()).select("id", "rank")
-            if (delta or 0.0) * factor <= tolerance * reset:
-                return _complete(vertices, state, reset, reset)
-        else:
+        phase = i % check_every
+        if phase not in (0, 1):
             state = new
+            continue
+        # Both states cover the vertices with incoming edges; all others stay at reset.
+        paired = store.save(
+            new.join(state.select("id", F.col("rank").alias("old")), "id", "full")
+            .select("id", F.coalesce("rank", F.lit(reset)).alias("rank"), F.coalesce("old", F.lit(reset)).alias("old")))
+        delta = paired.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        if delta * factor <= tolerance * reset:
+            return _complete(vertices, paired.select("id", "rank"), reset, reset)
+        state = paired.select("id", "rank")
+        if phase == 1 and previous_delta:
+            ratio = delta / previous_delta
+            if 0.0 < ratio < 1.0:
+                push = ratio / (1.0 - ratio)
+                state = store.save(paired.select(
+                    "id", (F.col("rank") + (F.col("rank") - F.col("old")) * F.lit(push)).alias("rank")))
+        previous_delta = delta if phase == 0 else None
     raise NoConvergence(f"PageRank did not converge in {max_iterations} rounds")

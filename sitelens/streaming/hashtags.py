@@ -96,7 +96,7 @@ class TrendingWriter:
     """``foreachBatch`` handler of the trending job.
 
     Per batch it (1) records the changed counts in a count log partitioned by window end,
-    (2) re-reads only the touched windows' partitions, takes their latest counts and ranks
+    (2) re-reads only the touched windows' partition folders, takes their latest counts and ranks
     the top ``k``, (3) rewrites one folder of ``(count,tag)`` lines per touched window end,
     and (4) passes each touched window's top list to ``report`` (one collect of at most
     ``k`` rows per touched window). Every write replaces the
@@ -119,7 +119,7 @@ class TrendingWriter:
             return
         self.log.write_batch(changed, batch_id)
         changed.unpersist()
-        log = self.log.read_log(spark).where(F.col("window_end_ms").isin(touched))
+        log = self.log.read_log(spark, touched)
         top = ht.rank_in_windows(self.log.current(spark, log), k=self.k).persist()
         lines = (top.withColumn("window_end_ms", F.unix_millis("window_end"))
                  .select("window_end_ms", "rank", F.format_string("(%s,%s)", "count", "tag").alias("value")))

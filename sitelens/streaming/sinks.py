@@ -22,13 +22,19 @@ class UpsertLog:
         """``foreachBatch`` handler: replace this batch's rows."""
         out = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         if self.partition_by:
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # One task per partition value writes it, so each partition gets one file.
+            (out.repartition(*self.partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*self.partition_by, "batch_id").parquet(self.path))
         else:
             out.drop("batch_id").write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
-    def read_log(self, spark: SparkSession) -> DataFrame:
-        return spark.read.option("basePath", self.path).parquet(self.path)
+    def read_log(self, spark: SparkSession, partition_values: list | None = None) -> DataFrame:
+        """The whole log, or only the folders of the given values of the first partition
+        column, so that a batch touching a few partitions lists and reads only those."""
+        if partition_values is None or not self.partition_by:
+            return spark.read.option("basePath", self.path).parquet(self.path)
+        paths = [f"{self.path}/{self.partition_by[0]}={v}" for v in partition_values]
+        return spark.read.option("basePath", self.path).parquet(*paths)
 
     def current(self, spark: SparkSession, log: DataFrame | None = None) -> DataFrame:
         """The table as of the last committed batch: one row per key."""

@@ -7,12 +7,14 @@ upserts the changed totals into a queryable table.
 ``TotalsTable`` merges batches of whole files into a versioned totals table. Lines are
 de-duplicated by ``(file_name, line_no)`` within a batch, and a ledger of merged files makes
 a redelivered file a no-op, so totals never count a line twice and do not depend on batch
-order or grouping. Each merge writes a complete new version and then a commit marker;
-readers only see committed versions, so a merge is atomic.
+order or grouping. Each merge writes a complete new version in a folder of its own and then
+a commit marker naming it; readers only see committed versions, so a merge is atomic.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,30 +54,41 @@ def current_page_totals(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 class TotalsTable:
-    """A versioned per-page totals table fed by batches of whole dump files."""
+    """A versioned per-page totals table fed by batches of whole dump files.
+
+    Layout: ``data/<version>-<id>/totals`` and ``.../files`` (the ledger of merged files)
+    hold complete versions; ``commits/<version>`` holds one line naming the folder of that
+    version and is written last, with ``errorifexists``, so a version is visible only once
+    it is complete and two merges cannot both commit the same version. An interrupted
+    merge leaves an unreferenced folder behind and nothing else; no folder is overwritten.
+    """
 
     def __init__(self, spark: SparkSession, path: str, project: str = "en"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.project = project
 
-    # -- storage layout: versions/v=N (totals), files/v=N (ledger of merged files),
-    #    commits/N (marker written last).
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def committed_version(self) -> int:
+        """The highest committed version, or -1 when the table does not exist yet."""
         jvm, fs = self._fs()
         commits = jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
         if not fs.exists(commits):
             return -1
-        names = [st.getPath().getName() for st in fs.listStatus(commits)]
-        done = [int(n) for n in names if n.isdigit() and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits/{n}/_SUCCESS"))]
+        done = []
+        for st in fs.listStatus(commits):
+            name = st.getPath().getName()
+            if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits/{name}/_SUCCESS")):
+                done.append(int(name))
         return max(done, default=-1)
 
+    def _folder(self, version: int) -> str:
+        return self.spark.read.text(f"{self.path}/commits/{version}").first()["value"]
+
     def create_if_absent(self) -> None:
         if self.committed_version() < 0:
             empty_totals = self.spark.createDataFrame([], "page_name string, views bigint, lines bigint")
@@ -83,20 +96,17 @@ class TotalsTable:
             self._commit(0, empty_totals, empty_files)
 
     def current(self) -> DataFrame:
-        v = self.committed_version()
-        return self.spark.read.parquet(f"{self.path}/versions/v={v}")
+        return self.spark.read.parquet(f"{self._folder(self.committed_version())}/totals")
 
     def merged_files(self) -> DataFrame:
-        v = self.committed_version()
-        return self.spark.read.parquet(f"{self.path}/files/v={v}")
+        return self.spark.read.parquet(f"{self._folder(self.committed_version())}/files")
 
     def _commit(self, version: int, totals: DataFrame, files: DataFrame) -> None:
-        """Write a complete version, then its marker; a version without a marker (an
-        interrupted merge) is invisible and is simply written again by the next merge."""
-        totals.write.mode("overwrite").parquet(f"{self.path}/versions/v={version}")
-        files.write.mode("overwrite").parquet(f"{self.path}/files/v={version}")
-        marker = self.spark.createDataFrame([(str(version),)], "value string")
-        marker.write.mode("overwrite").text(f"{self.path}/commits/{version}")
+        folder = f"{self.path}/data/{version:010d}-{uuid.uuid4().hex[:12]}"
+        totals.write.mode("errorifexists").parquet(f"{folder}/totals")
+        files.write.mode("errorifexists").parquet(f"{folder}/files")
+        marker = self.spark.createDataFrame([(folder,)], "value string").coalesce(1)
+        marker.write.mode("errorifexists").text(f"{self.path}/commits/{version}")
 
     def merge(self, lines: DataFrame) -> int:
         """Merge one batch of ``(file_name, line_no, line)`` rows; returns the new version."""

@@ -1,17 +1,29 @@
-"""Idempotent sinks for micro-batch output.
+"""Replay-safe sinks for micro-batch output. Nothing is overwritten or deleted.
 
-``UpsertLog`` stores each micro-batch's changed rows in a folder of its own,
-``batch_id=N``, overwritten as a whole when a batch is replayed after a failure, so a replay
-never duplicates rows. The current table is read on demand: for each key, the row of the
-highest batch (merge on read). Reading is one aggregate with a partial map-side step.
+``UpsertLog`` appends each micro-batch's changed rows under ``batch_id=N``. The current
+table is read on demand: for each key, the row of the highest batch (merge on read). A batch
+replayed after a restart recomputes the same rows from the same offsets and state, so a
+repeated copy inside one batch folder never changes what is read.
+
+``AppendLog`` appends each batch's rows under ``batch_id=N`` tagged with the writer's run;
+reading keeps, per batch, only the rows of its latest run, so a batch written again after a
+restart is counted once.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def new_run_id() -> str:
+    """A run tag that sorts by start time."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
 class UpsertLog:
     def __init__(self, path: str, keys: list[str], partition_by: list[str] | None = None):
         self.path = path.rstrip("/")
@@ -19,14 +31,12 @@ class UpsertLog:
         self.partition_by = list(partition_by or [])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler: replace this batch's rows."""
+        """``foreachBatch`` handler: append this batch's changed rows."""
         out = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         if self.partition_by:
             # One task per partition value writes it, so each partition gets one file.
-            (out.repartition(*self.partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*self.partition_by, "batch_id").parquet(self.path))
-        else:
-            out.drop("batch_id").write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+            out = out.repartition(*self.partition_by)
+        out.write.mode("append").partitionBy(*self.partition_by, "batch_id").parquet(self.path)
 
     def read_log(self, spark: SparkSession, partition_values: list | None = None) -> DataFrame:
         """The whole log, or only the folders of the given values of the first partition
@@ -45,13 +55,17 @@ class UpsertLog:
 
 
 class AppendLog:
-    """Append-only sink: each batch's rows in ``batch_id=N``, replaced on replay."""
+    """Append-only sink; per batch, only the latest run's rows are read."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self.run = new_run_id()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+        (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).withColumn("run", F.lit(self.run))
+         .write.mode("append").partitionBy("batch_id", "run").parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.option("basePath", self.path).parquet(self.path).drop("batch_id")
+        rows = spark.read.option("basePath", self.path).parquet(self.path)
+        latest = rows.groupBy("batch_id").agg(F.max("run").alias("run"))
+        return rows.join(latest, ["batch_id", "run"], "left_semi").drop("batch_id", "run")

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.llm.words import FOLDED, WHITE, Texts, mix, repeated, runs, texts, words
@@ -35,6 +35,7 @@ from sitelens.operators.iterative import RoundStore
 SHINGLE = 5
 PERCENT = 80
 COUNTERS = 1 << 22
+PARTS = 128  # by hash, for the bound on overlaps
 MARKS = 1 << 26  # bits of the table that tells which sets are in a pair
 
 
@@ -75,22 +76,25 @@ def _new(name: np.ndarray, size: np.ndarray, seen: set[int]) -> np.ndarray:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The set of every row; at the end, the counters that stand out in this task."""
-    names = ["key", "size", "set_id", "counter", "hits"]
+    names = ["key", "size", "set_id", "profile", "counter", "hits"]
     counts, seen, kind = np.zeros(COUNTERS, np.int64), set(), None
     for batch in batches:
         kind = batch.column(0).type
         for t in texts(batch.column(1)):
             doc, key, size, name = shingle_sets(t)
-            counts += np.bincount((key[_new(name, size, seen)[doc]] % np.uint64(COUNTERS)).astype(np.int64),
-                                  minlength=COUNTERS)
+            new = _new(name, size, seen)
+            counts += np.bincount((key[new[doc]] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            part = np.bincount(doc * PARTS + (key >> np.uint64(57)).astype(np.int64), minlength=len(t) * PARTS)
+            profile = [row.tobytes() if use else None for row, use in zip(part.astype("<u4").reshape(-1, PARTS), new)]
             none = pa.nulls(len(t), pa.int64())
-            yield pa.record_batch([batch.column(0).slice(t.first, len(t)), pa.array(size), pa.array(name), none, none],
-                                  names)
+            yield pa.record_batch([batch.column(0).slice(t.first, len(t)), pa.array(size), pa.array(name),
+                                   pa.array(profile, pa.binary()), none, none], names)
     mean = counts.mean()
     high = np.flatnonzero(counts > mean + 4 * np.sqrt(mean) + 2)
     if len(high):
         none = pa.nulls(len(high), pa.int64())
-        yield pa.record_batch([pa.nulls(len(high), kind), none, none, pa.array(high), pa.array(counts[high])], names)
+        yield pa.record_batch([pa.nulls(len(high), kind), none, none, pa.nulls(len(high), pa.binary()),
+                               pa.array(high), pa.array(counts[high])], names)
 
 
 def _leading(levels):
@@ -130,6 +134,19 @@ def _members(marks):
     return members
 
 
+def _possible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs whose overlap can reach the threshold, going by how many shingles each part of the sets has."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u4").reshape(-1, PARTS) for i in (2, 3))
+            overlap, total = np.minimum(x, y).sum(axis=1, dtype=np.int64), (x.sum(axis=1) + y.sum(axis=1)).astype(np.int64)
+            yield batch.select([0, 1]).filter(pa.array((100 + PERCENT) * overlap >= PERCENT * total))
+
+    a = profiles.select(F.col("set_id").alias("a"), F.col("profile").alias("profile_a"))
+    b = profiles.select(F.col("set_id").alias("b"), F.col("profile").alias("profile_b"))
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "profile_a", "profile_b").mapInArrow(bound, "a long, b long")
+
+
 def _links(documents: DataFrame, text: str, pairs: DataFrame) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose full overlap reaches the threshold."""
     spark = documents.sparkSession
@@ -156,7 +173,8 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     store = RoundStore(spark, "near-duplicates", keep=99)
     kind = documents.schema[key].dataType.simpleString()
     found = store.save(documents.select(key, text).mapInArrow(
-        _measure, f"key {kind}, size long, set_id long, counter long, hits long"))
+        _measure, f"key {kind}, size long, set_id long, profile binary, counter long, hits long"))
+    profiles = found.where("profile is not null").select("set_id", "profile").dropDuplicates(["set_id"])
     levels = np.zeros(COUNTERS, np.uint8)
     high = found.where("counter is not null").groupBy("counter").agg(F.sum("hits").alias("hits")).toArrow()
     levels[high["counter"].to_numpy()] = np.log2(high["hits"].to_numpy()).astype(np.uint8) + 1
@@ -164,11 +182,20 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     block = Window.partitionBy("shingle")
     entries = documents.select(text).mapInArrow(
         _leading(spark.sparkContext.broadcast(levels)), "shingle long, set_id long, size long, place long")
-    shared = store.save(entries.withColumns({"center": F.min("set_id").over(block), "last": F.max("set_id").over(block)})
-                        .where("center < last").drop("last"))
-
-    stars = store.save(shared.where("set_id != center").select(
-        F.col("center").alias("a"), F.col("set_id").alias("b")).distinct())
+    # The set of the block that others are compared with first: of the smallest id, with its size and place.
+    shared = store.save(entries.withColumns({
+        "center": F.min(F.struct("set_id", "size", "place")).over(block), "last": F.max("set_id").over(block)})
+        .where("center.set_id < last").drop("last"))
+
+    def room(a: str, b: str) -> Column:
+        """Whether the sizes, and what follows the shared shingle in both orders, allow the overlap."""
+        rest = f"least({a}.size - {a}.place, {b}.size - {b}.place)"
+        return F.expr(f"100 * least({a}.size, {b}.size) >= {PERCENT} * greatest({a}.size, {b}.size)"
+                      f" and {100 + PERCENT} * {rest} >= {PERCENT} * ({a}.size + {b}.size)")
+
+    stars = shared.alias("s").where("s.set_id != center.set_id").where(room("s", "center")).select(
+        F.col("center.set_id").alias("a"), F.col("s.set_id").alias("b")).distinct()
+    stars = store.save(_possible(stars, profiles))
     links = store.save(_links(documents, text, stars))
     group = _groups(links)
 
@@ -177,14 +204,9 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     grouped = store.save(grouped.join(mixed.select("shingle"), "shingle", "left_semi"))
     a, b = grouped.alias("a"), grouped.alias("b")
-    need = F.expr(f"{PERCENT} * (a.size + b.size)")  # of the overlap, times 100 + PERCENT
-    room = F.expr(f"{100 + PERCENT} * least(a.size - a.place, b.size - b.place)")
-    near = F.expr(f"100 * least(a.size, b.size) >= {PERCENT} * greatest(a.size, b.size)")
     across = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group"))
-                    & near & (room >= need))
-    across = store.save(across.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-                        .join(stars, ["a", "b"], "left_anti")
-                        .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
+                    & room("a", "b")).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    across = store.save(_possible(across, profiles))
     more = store.save(_links(documents, text, across))
     if not more.isEmpty():
         group = _groups(links.union(more))

@@ -182,10 +182,12 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     block = Window.partitionBy("shingle")
     entries = documents.select(text).mapInArrow(
         _leading(spark.sparkContext.broadcast(levels)), "shingle long, set_id long, size long, place long")
-    # The set of the block that others are compared with first: of the smallest id, with its size and place.
+    # Others are compared with the set in which the fewest shingles come before the shared one: changes
+    # put rare shingles in front, so that this is the least changed of several copies.
     shared = store.save(entries.withColumns({
-        "center": F.min(F.struct("set_id", "size", "place")).over(block), "last": F.max("set_id").over(block)})
-        .where("center.set_id < last").drop("last"))
+        "center": F.min(F.struct("place", "set_id", "size")).over(block),
+        "low": F.min("set_id").over(block), "high": F.max("set_id").over(block)})
+        .where("low < high").drop("low", "high"))
 
     def room(a: str, b: str) -> Column:
         """Whether the sizes, and what follows the shared shingle in both orders, allow the overlap."""
@@ -194,7 +196,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
                       f" and {100 + PERCENT} * {rest} >= {PERCENT} * ({a}.size + {b}.size)")
 
     stars = shared.alias("s").where("s.set_id != center.set_id").where(room("s", "center")).select(
-        F.col("center.set_id").alias("a"), F.col("s.set_id").alias("b")).distinct()
+        F.least("center.set_id", "s.set_id").alias("a"), F.greatest("center.set_id", "s.set_id").alias("b")).distinct()
     stars = store.save(_possible(stars, profiles))
     links = store.save(_links(documents, text, stars))
     group = _groups(links)

@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.vocabulary import BYTE_PATTERN, Ragged, WordIds, ragged, read_ranks
-from sitelens.llm.words import LETTER, WHITE, Texts, texts, words
+from sitelens.llm.words import LETTER, WHITE, Texts, spans_hash, texts, words
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 6 << 20
 PARTS = "block long, bucket int, kind int, keys binary, payload binary"
 
 
@@ -40,7 +40,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     sizes = np.array([len(a) for a in arrays], np.uint32)
     flat = np.concatenate([sizes, *arrays]).astype("<u4")
     planes = flat.view(np.uint8).reshape(-1, 4).T
-    return len(arrays).to_bytes(1, "little") + zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return len(arrays).to_bytes(1, "little") + zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
 
 
 def unpack(data: bytes) -> list[np.ndarray]:
@@ -68,21 +68,23 @@ def _split(n_buckets: int):
         for batch in batches:
             for t in texts(batch.column(1), BLOCK_BYTES):
                 w = words(t, np.ones(len(t.data), dtype=bool), cut=word_starts(t))
-                hashes, first, which, often = np.unique(
-                    w.hash, return_index=True, return_inverse=True, return_counts=True)
-                rank = np.empty(len(hashes), np.int64)  # frequent words get small numbers
-                rank[np.argsort(-often, kind="stable")] = np.arange(len(hashes))
+                hashes, first, which = np.unique(w.hash, return_index=True, return_inverse=True)
+                # Words are numbered as they appear, which gives frequent ones small numbers.
+                rank = np.empty(len(hashes), np.int64)
+                rank[np.argsort(first)] = np.arange(len(hashes))
+                places = rank[which] + 1
+                places[first] = 0  # the next new word
                 keys = batch.column(0).slice(t.first, len(t)).cast(pa.int64())
                 rows = [(block, block % n_buckets, 0, _keys(keys),
-                         pack(np.bincount(w.doc, minlength=len(t)), rank[which]))]
+                         pack(np.bincount(w.doc, minlength=len(t)), places))]
                 bucket = (hashes % np.uint64(n_buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
+                order = np.lexsort((rank, bucket))
                 for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                     if len(part):
                         start, end = w.start[first[part]], w.end[first[part]]
                         text = Ragged(t.data, end - start)
                         text.start = start
-                        rows.append((block, int(bucket[part[0]]), 1, pack(rank[part], end - start),
+                        rows.append((block, int(bucket[part[0]]), 1, pack(np.diff(rank[part], prepend=0), end - start),
                                      squeeze(text.take(np.arange(len(part))).flat.tobytes())))
                 yield _batch(rows)
                 block += 1
@@ -111,21 +113,20 @@ def _known_words(ranks: tuple[str, ...]) -> WordIds:
 
 
 def _encode(ranks):
-    from sitelens.llm.words import spans_hash
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, expand = _known_words(ranks.value), zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
                 if row["kind"] == 1:
-                    slots, length = unpack(row["keys"])
+                    steps, length = unpack(row["keys"])
                     data = np.frombuffer(expand(row["payload"]), np.uint8)
                     end = np.cumsum(length)
                     hashes = spans_hash(data, end - length, end)
                     order = np.argsort(hashes)
                     ids = known.find(hashes[order], lambda i: data[(end - length)[order[i]]:end[order[i]]].tobytes())
-                    row |= {"keys": pack(slots[order], ids.length), "payload": pack(ids.flat)}
+                    ids = ids.take(np.argsort(order))
+                    row |= {"keys": pack(steps, ids.length), "payload": pack(ids.flat)}
                 rows.append(tuple(row.values()))
             yield _batch(rows)
 
@@ -138,10 +139,11 @@ def _assemble(key: str):
         for kind, keys, payload in zip(*(table[c].to_pylist() for c in ("kind", "keys", "payload"))):
             if kind == 0:
                 doc_keys = pa.ipc.open_stream(keys).read_all()["key"].combine_chunks()
-                counts, order = unpack(payload)
+                counts, places = unpack(payload)
+                order = np.where(places == 0, np.cumsum(places == 0), places) - 1
             else:
-                slot, length = unpack(keys)
-                slots.append(slot)
+                steps, length = unpack(keys)
+                slots.append(np.cumsum(steps))
                 lengths.append(length)
                 flat.append(unpack(payload)[0])
         at = np.concatenate([[0], np.cumsum(counts)])

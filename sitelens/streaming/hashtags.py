@@ -26,6 +26,7 @@ POST_SCHEMA = T.StructType([
 ])
 
 WINDOW_KEYS = ["window_start", "tag"]
+COUNTS = "window_start timestamp, window_end timestamp, tag string, count bigint"
 
 
 def read_post_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1,
@@ -37,11 +38,11 @@ def read_post_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.load(path)
 
 
-def windowed_counts(posts: DataFrame, lateness: str = "12 hours", time_col: str = "created_at") -> DataFrame:
-    """Tag counts per sliding window of a post stream. The watermark bounds state: windows
-    end more than ``lateness`` before the newest post seen are finalised and dropped, and
-    posts later than that are ignored; posts within it still count."""
-    watermarked = posts.withWatermark(time_col, lateness)
+def windowed_counts(posts: DataFrame, lateness: str | None = None, time_col: str = "created_at") -> DataFrame:
+    """Tag counts per sliding window of a post stream. Every post counts, however late; state
+    holds one row per window and tag, like the result. With ``lateness``, windows that ended
+    longer ago than that before the newest post are dropped, and so are later posts for them."""
+    watermarked = posts.withWatermark(time_col, lateness) if lateness else posts
     return ht.window_tag_counts(ht.tags_only(watermarked, time_col), time_col)
 
 
@@ -51,7 +52,7 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
-def run_window_counts(posts: DataFrame, sink_path: str, checkpoint_path: str, lateness: str = "12 hours",
+def run_window_counts(posts: DataFrame, sink_path: str, checkpoint_path: str, lateness: str | None = None,
                       trigger: str | None = None, wait: bool = True):
     """Maintain window counts in an upsert sink: update mode emits each batch's changed
     (window, tag) counts, the sink keeps them per batch, and ``UpsertLog.current`` reads
@@ -59,7 +60,7 @@ def run_window_counts(posts: DataFrame, sink_path: str, checkpoint_path: str, la
     restarted query resumes without losing or double counting input. ``trigger`` is a
     processing-time interval such as ``"1 second"``; by default the query drains what is
     available and stops."""
-    sink = UpsertLog(sink_path, WINDOW_KEYS)
+    sink = UpsertLog(sink_path, WINDOW_KEYS, COUNTS)
     writer = (windowed_counts(posts, lateness).writeStream.outputMode("update")
               .foreachBatch(sink.write_batch).option("checkpointLocation", checkpoint_path))
     query = _trigger(writer, trigger).start()
@@ -69,7 +70,7 @@ def run_window_counts(posts: DataFrame, sink_path: str, checkpoint_path: str, la
 
 
 def current_window_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    return (UpsertLog(sink_path, WINDOW_KEYS).current(spark)
+    return (UpsertLog(sink_path, WINDOW_KEYS, COUNTS).current(spark)
             .select("window_start", "window_end", "tag", "count"))
 
 
@@ -77,7 +78,7 @@ def run_watermarked_counts(posts: DataFrame, sink_path: str, checkpoint_path: st
                            trigger: str | None = None, wait: bool = True):
     """Append mode: each window is emitted once, when the watermark (newest post time minus
     ``delay``) passes its end; posts older than the watermark are dropped."""
-    sink = AppendLog(sink_path)
+    sink = AppendLog(sink_path, COUNTS)
     writer = (windowed_counts(posts, delay).writeStream.outputMode("append")
               .foreachBatch(sink.write_batch).option("checkpointLocation", checkpoint_path))
     query = _trigger(writer, trigger).start()
@@ -87,7 +88,7 @@ def run_watermarked_counts(posts: DataFrame, sink_path: str, checkpoint_path: st
 
 
 def emitted_watermarked_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    return AppendLog(sink_path).read(spark).select("window_start", "window_end", "tag", "count")
+    return AppendLog(sink_path, COUNTS).read(spark).select("window_start", "window_end", "tag", "count")
 
 
 # ---------------------------------------------------------------- trending job
@@ -105,7 +106,7 @@ class TrendingWriter:
 
     def __init__(self, counts_path: str, output_path: str, k: int = 10,
                  report: Callable[[object, list], None] | None = None):
-        self.log = UpsertLog(counts_path, WINDOW_KEYS, partition_by=["window_end_ms"])
+        self.log = UpsertLog(counts_path, WINDOW_KEYS, COUNTS, partition_by=["window_end_ms"])
         self.output_path = output_path.rstrip("/")
         self.run = new_run_id()
         self.k = k
@@ -138,7 +139,7 @@ class TrendingWriter:
 
 
 def trending_hashtags_job(spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str,
-                          k: int = 10, lateness: str = "12 hours", trigger: str | None = "1 second",
+                          k: int = 10, lateness: str | None = None, trigger: str | None = "1 second",
                           files_per_batch: int | None = 1, report=None, wait: bool = True):
     """Keep the ``k`` most frequent tags of each two-minute window sliding every 30 s.
 
@@ -159,5 +160,5 @@ def trending_hashtags_job(spark: SparkSession, input_path: str, output_path: str
 
 def trending_top_tags(spark: SparkSession, output_path: str, k: int = 10) -> DataFrame:
     """The job's current top ``k`` per window, from its count log."""
-    log = UpsertLog(f"{output_path.rstrip('/')}/counts", WINDOW_KEYS, partition_by=["window_end_ms"])
+    log = UpsertLog(f"{output_path.rstrip('/')}/counts", WINDOW_KEYS, COUNTS, partition_by=["window_end_ms"])
     return ht.rank_in_windows(log.current(spark).drop("window_end_ms"), k=k)

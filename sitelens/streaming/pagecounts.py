@@ -38,7 +38,7 @@ def running_totals(lines: DataFrame, project: str = "en") -> DataFrame:
 def run_page_totals(spark: SparkSession, input_path: str, table_path: str, checkpoint_path: str,
                     project: str = "en", files_per_batch: int | None = 1, trigger: str | None = None,
                     wait: bool = True):
-    sink = UpsertLog(table_path, ["page_name"])
+    sink = UpsertLog(table_path, ["page_name"], "page_name string, views bigint")
     writer = (running_totals(read_dump_stream(spark, input_path, files_per_batch), project)
               .writeStream.outputMode("update").foreachBatch(sink.write_batch)
               .option("checkpointLocation", checkpoint_path))
@@ -50,7 +50,7 @@ def run_page_totals(spark: SparkSession, input_path: str, table_path: str, check
 
 
 def current_page_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    return UpsertLog(table_path, ["page_name"]).current(spark).select("page_name", "views")
+    return UpsertLog(table_path, ["page_name"], "page_name string, views bigint").current(spark).select("page_name", "views")
 
 
 class TotalsTable:

@@ -1,64 +1,73 @@
 """Removing redelivered and repeated posts from a post stream.
 
-A post may arrive again later (same ``post_id``, later ``received_at``) or be stored twice.
-The de-duplication keeps, per post, its row with the smallest ``received_at``, emitting each
-post exactly once. State is one flag per post, kept for ``retention`` after the post's
-first arrival and then dropped by an event-time timeout, so state stays bounded by the
-posts of one retention period.
+A post may arrive again at any time later (same ``post_id``, later ``received_at``) or be
+stored twice. Each post is emitted once, as its first arrival in the batch that brings it.
+
+What has been emitted is also the memory: every batch is compared with the rows that earlier
+batches wrote. They are stored by range of the id, and ids grow with time, so a batch reads
+only the ranges that its own posts fall into. Nothing expires, and no row is too late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitelens.streaming.hashtags import POST_SCHEMA
-from sitelens.streaming.sinks import AppendLog
-
-_STATE_SCHEMA = T.StructType([T.StructField("emitted", T.BooleanType())])
-
-
-def _parse_duration_ms(text: str) -> int:
-    amount, unit = text.split()
-    scale = {"second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(float(amount) * scale[unit.rstrip("s")])
-
-
-def first_arrivals(posts: DataFrame, retention: str = "1 day", watermark: str = "1 hour") -> DataFrame:
-    """Each post's first arrival, once. Rows of one post within a micro-batch are resolved
-    by their smallest ``received_at``; a post already emitted in an earlier batch is
-    skipped. Grouped state runs in Arrow batches per post key."""
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    retention_ms = _parse_duration_ms(retention)
-    columns = [f.name for f in POST_SCHEMA.fields]
-
-    def keep_first(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frame = pd.concat(list(batches), ignore_index=True)
-        if state.exists or frame.empty:
-            return
-        first = frame.sort_values("received_at", kind="stable").head(1)
-        state.update((True,))
-        arrived_ms = int(pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000)
-        state.setTimeoutTimestamp(max(arrived_ms + retention_ms, state.getCurrentWatermarkMs() + 1))
-        yield first[columns]
-
-    return (posts.withWatermark("received_at", watermark).groupBy("post_id")
-            .applyInPandasWithState(keep_first, POST_SCHEMA, _STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def run_dedupe(posts: DataFrame, sink_path: str, checkpoint_path: str, retention: str = "1 day",
-               trigger: str | None = None, wait: bool = True):
-    """Write first arrivals to an append sink, one folder per batch (replaced on replay);
-    the state checkpoint makes a restarted query skip posts it already emitted."""
-    sink = AppendLog(sink_path)
-    writer = (first_arrivals(posts, retention).writeStream.outputMode("append")
-              .foreachBatch(sink.write_batch).option("checkpointLocation", checkpoint_path))
+from sitelens.streaming.sinks import new_run_id, read_written
+
+# Posts whose ids agree above this bit are stored together.
+RANGE_BITS = 42
+NO_ID = -1
+COLUMNS = [f.name for f in POST_SCHEMA.fields]
+STORED = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POST_SCHEMA.fields)
+PARTITIONS = {"id_range": "bigint", "batch_id": "bigint", "run": "string"}
+
+
+def _id_range() -> Column:
+    return F.coalesce(F.shiftright("post_id", RANGE_BITS), F.lit(NO_ID))
+
+
+def first_arrivals(posts: DataFrame) -> DataFrame:
+    """One row per post: the one received first (a missing time counts as last)."""
+    rest = [c for c in COLUMNS if c not in ("post_id", "received_at")]
+    first = F.min(F.struct(F.col("received_at").isNull().alias("unknown"), "received_at", *rest)).alias("first")
+    return posts.groupBy("post_id").agg(first).select(
+        *[F.col(c) if c == "post_id" else F.col(f"first.{c}").alias(c) for c in COLUMNS])
+
+
+class FirstArrivalLog:
+    """``foreachBatch`` handler that adds the posts no earlier batch has written.
+
+    A batch repeated after a restart is compared with the batches before it only. Reading takes
+    the latest run of each batch, so its rows count once.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+        self.run = new_run_id()
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = first_arrivals(batch).withColumn("id_range", _id_range()).persist()
+        touched = [r[0] for r in arrived.select("id_range").distinct().collect()]
+        earlier = read_written(spark, self.path, STORED, PARTITIONS).where(
+            F.col("id_range").isin(touched) & (F.col("batch_id") < int(batch_id))).select(
+            F.col("post_id").alias("known_id"))
+        new = arrived.join(earlier, F.col("post_id").eqNullSafe(F.col("known_id")), "left_anti")
+        (new.withColumns({"batch_id": F.lit(int(batch_id)).cast("bigint"), "run": F.lit(self.run)})
+         .write.mode("append").partitionBy(*PARTITIONS).parquet(self.path))
+        arrived.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = read_written(spark, self.path, STORED, PARTITIONS)
+        latest = rows.groupBy("batch_id").agg(F.max("run").alias("run"))
+        return rows.join(latest, ["batch_id", "run"], "left_semi").select(*COLUMNS)
+
+
+def run_dedupe(posts: DataFrame, sink_path: str, checkpoint_path: str, trigger: str | None = None, wait: bool = True):
+    """Write each post of the stream once to ``sink_path``; a restarted query goes on where it stopped."""
+    writer = posts.writeStream.foreachBatch(FirstArrivalLog(sink_path)).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     query = writer.start()
     if wait:
@@ -67,4 +76,4 @@ def run_dedupe(posts: DataFrame, sink_path: str, checkpoint_path: str, retention
 
 
 def deduplicated_posts(spark: SparkSession, sink_path: str) -> DataFrame:
-    return AppendLog(sink_path).read(spark).select(*[f.name for f in POST_SCHEMA.fields])
+    return FirstArrivalLog(sink_path).read(spark)

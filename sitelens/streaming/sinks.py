@@ -24,9 +24,21 @@ def new_run_id() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+def read_written(spark: SparkSession, path: str, schema: str, partitions: dict[str, str]) -> DataFrame:
+    """What batches have written under ``path`` so far; no rows if none has written yet."""
+    full = ", ".join([schema, *(f"{name} {kind}" for name, kind in partitions.items())])
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
 class UpsertLog:
-    def __init__(self, path: str, keys: list[str], partition_by: list[str] | None = None):
+    """``schema`` lists the columns of a batch, without those in ``partition_by`` (whole numbers)."""
+
+    def __init__(self, path: str, keys: list[str], schema: str, partition_by: list[str] | None = None):
         self.path = path.rstrip("/")
+        self.schema = schema
         self.keys = list(keys)
         self.partition_by = list(partition_by or [])
 
@@ -42,7 +54,7 @@ class UpsertLog:
         """The whole log, or only the folders of the given values of the first partition
         column, so that a batch touching a few partitions lists and reads only those."""
         if partition_values is None or not self.partition_by:
-            return spark.read.option("basePath", self.path).parquet(self.path)
+            return read_written(spark, self.path, self.schema, dict.fromkeys([*self.partition_by, "batch_id"], "bigint"))
         paths = [f"{self.path}/{self.partition_by[0]}={v}" for v in partition_values]
         return spark.read.option("basePath", self.path).parquet(*paths)
 
@@ -57,8 +69,9 @@ class UpsertLog:
 class AppendLog:
     """Append-only sink; per batch, only the latest run's rows are read."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, schema: str):
         self.path = path.rstrip("/")
+        self.schema = schema
         self.run = new_run_id()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,6 +79,6 @@ class AppendLog:
          .write.mode("append").partitionBy("batch_id", "run").parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.option("basePath", self.path).parquet(self.path)
+        rows = read_written(spark, self.path, self.schema, {"batch_id": "bigint", "run": "string"})
         latest = rows.groupBy("batch_id").agg(F.max("run").alias("run"))
         return rows.join(latest, ["batch_id", "run"], "left_semi").drop("batch_id", "run")

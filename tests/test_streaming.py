@@ -92,6 +92,33 @@ def test_dedupe_keeps_first_arrival(spark, scratch):
     assert rows == {1: _ts(6), 2: _ts(41), 3: _ts(131), 4: _ts(202), 5: _ts(3 * 3600)}
 
 
+def test_very_late_posts_still_count(spark, scratch):
+    late = (6, _ts(-13 * 3600), _ts(400), 15, "en", "#late")
+    folder = _stage(spark, scratch, [POSTS[:3], POSTS[3:5], [late]])
+    sink = os.path.join(scratch, "late")
+    sh.run_window_counts(sh.read_post_stream(spark, folder + "/*"), sink, sink + "-ck")
+    assert sh.current_window_counts(spark, sink).where("tag = '#late'").count() == 4
+
+
+def test_sinks_without_rows_are_empty(spark, scratch):
+    folder = _stage(spark, scratch, [POSTS[4:5]])
+    sink = os.path.join(scratch, "none")
+    sh.run_window_counts(sh.read_post_stream(spark, folder + "/*"), sink, sink + "-ck")
+    assert sh.current_window_counts(spark, sink).collect() == []
+
+
+def test_dedupe_forgets_nothing(spark, scratch):
+    """A copy that arrives 40 hours later is dropped; a file three hours out of order is not."""
+    copy = (1, _ts(5), _ts(40 * 3600), 10, "en", "#a #a #b")
+    early = (7, _ts(-3 * 3600), _ts(-3 * 3600), 16, "en", "#early")
+    folder = _stage(spark, scratch, [POSTS[:4], POSTS[4:], [early], [copy]])
+    sink = os.path.join(scratch, "dedup-late")
+    spo.run_dedupe(sh.read_post_stream(spark, folder + "/*"), sink, sink + "-ck")
+    rows = [(r["post_id"], r["received_at"]) for r in spo.deduplicated_posts(spark, sink).collect()]
+    assert sorted(rows) == [(1, _ts(6)), (2, _ts(41)), (3, _ts(131)), (4, _ts(202)), (5, _ts(3 * 3600)),
+                            (7, _ts(-3 * 3600))]
+
+
 def test_watermarked_drops_late_posts(spark, scratch):
     # Rows are filtered against the watermark of the batch before the previous one, so the
     # late post comes two batches after the posts that move the watermark past it.
@@ -100,6 +127,7 @@ def test_watermarked_drops_late_posts(spark, scratch):
     sh.run_watermarked_counts(sh.read_post_stream(spark, folder + "/*"), sink, sink + "-ck", delay="1 minute")
     emitted = sh.emitted_watermarked_counts(spark, sink)
     assert emitted.where(F.col("tag") == "#late").count() == 0
+    assert emitted.where(F.col("tag") == "#a").count() > 0
     assert emitted.groupBy("window_start", "tag").count().where("count > 1").count() == 0
 
 

@@ -22,7 +22,7 @@ def java_string_hash(col: Column) -> Column:
         F.lit(0).cast("bigint"),
         lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("bigint"), F.lit(_TWO_TO_32)),
     )
-    return F.when(folded >= _TWO_TO_31, folded - _TWO_TO_32).otherwise(folded)
+    return F.pmod(folded + _TWO_TO_31, F.lit(_TWO_TO_32)) - _TWO_TO_31
 
 
 def title_key(title: Column) -> Column:

@@ -52,11 +52,15 @@ def title_hash_collisions(articles: DataFrame) -> DataFrame:
 
 def raw_links(articles: DataFrame) -> DataFrame:
     """One row per link occurrence: source article ``src`` id (the hash of its title, which
-    may be empty), the link ``target`` text and its ``dst`` id."""
-    matches = articles.select(title_id(F.col("title")).alias("src"),
-                              F.explode(F.regexp_extract_all(F.col("body"), F.lit(LINK_PATTERN), 0)).alias("m"))
+    may be empty), the link ``target`` text and its ``dst`` id.
+
+    Titles are hashed before their links are listed, so once per article. Ids are never null
+    here; saying so keeps later joins from testing that with another hash."""
+    sources = articles.select(F.coalesce(title_id(F.col("title")), F.lit(0)).alias("src"), "body")
+    matches = sources.select("src", F.explode(F.regexp_extract_all(F.col("body"), F.lit(LINK_PATTERN), 0)).alias("m"))
     target = F.replace(F.replace(F.col("m"), F.lit("[["), F.lit("")), F.lit("]]"), F.lit(""))
-    return matches.select("src", target.alias("target")).withColumn("dst", title_id(F.col("target")))
+    return matches.select("src", target.alias("target")).withColumn(
+        "dst", F.coalesce(title_id(F.col("target")), F.lit(0)))
 
 
 def link_edges(articles: DataFrame, vertices: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.session import checkpoint_root
+
 # monotonically_increasing_id puts the partition index above bit 33.
 _ROW_BITS = 33
 
@@ -18,6 +20,7 @@ def with_position(df: DataFrame, order_by: list, name: str = "position") -> Data
     its index within the partition. ``order_by`` must be a total order for positions to be
     deterministic.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order_by)
     fixed = sorted_df.checkpoint(eager=True)
     tagged = fixed.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())

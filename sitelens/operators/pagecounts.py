@@ -116,6 +116,13 @@ def daily_views(lines: DataFrame, project: str = "en") -> DataFrame:
             .agg(F.sum(F.col("page_views").cast("bigint")).alias("views")))
 
 
+def project_daily_views(lines: DataFrame) -> DataFrame:
+    """Total views per project and day, for every project; see ``daily_views`` for the day."""
+    parsed = lines.where(F.col("line") != "").select(*parse_fields(F.col("line")))
+    return (parsed.groupBy("project_code", F.substring_index("dt", "-", 1).alias("day"))
+            .agg(F.sum(F.col("page_views").cast("bigint")).alias("views")))
+
+
 def approx_distinct_pages(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct page names per project, HyperLogLog++ with the given relative
     standard deviation (0.01 keeps three deviations within 5%). Memory per group is fixed

@@ -15,7 +15,7 @@ folder every few rounds (see ``RoundStore``), keeping lineage short and recovery
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.operators.iterative import RoundStore, fixed_plans
@@ -30,10 +30,8 @@ def edge_shares(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     spark = edges.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     multiplicity = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
-    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    shares = (multiplicity.join(outdeg, "src")
-              .select("src", "dst", (F.col("m") / F.col("outdeg")).alias("share")))
-    return shares.repartition(n, "src")
+    outdeg = F.sum("m").over(Window.partitionBy("src"))
+    return multiplicity.repartition(n, "src").select("src", "dst", (F.col("m") / outdeg).alias("share"))
 
 
 def _step(state: DataFrame | None, shares: DataFrame, reset: float, start: float) -> DataFrame:
@@ -77,12 +75,11 @@ def converged_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
                        max_iterations: int = 2000, check_every: int = 10) -> DataFrame:
     """``(id, rank)`` at the fixed point of the same update.
 
-    The update contracts sums of absolute differences by (1 - reset) per round, so once a
-    round changes the ranks by ``delta`` in total, every rank is within
-    delta * (1 - reset) / reset of the fixed point. Iteration stops when that bound falls
-    below ``tolerance`` times the smallest possible rank (``reset``), i.e. a relative error
-    of at most ``tolerance`` for every vertex. The bound is checked every ``check_every``
-    rounds, when the state is written out.
+    Iteration stops once no rank changes by more than ``tolerance * reset`` in a round. What
+    later rounds still add solves the same equation with at most that change in the place of
+    ``reset``, so every rank is then within a share of ``tolerance`` of its fixed point,
+    whatever the number of vertices. This is checked every ``check_every`` rounds, when the
+    state is written out.
     """
     spark = vertices.sparkSession
     store = RoundStore(spark, "pagerank-fixpoint", keep=3)
@@ -94,14 +91,11 @@ def converged_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
 def _iterate_to_fixpoint(vertices, shares, store, reset, tolerance, max_iterations, check_every):
     """Power iteration with a rigorous stop and an extrapolation step.
 
-    The stopping bound holds after any starting vector, because the update is a
-    contraction: for y = T(x), |y - r*| <= (1 - reset) / reset * |y - x| in the L1 norm.
-    That leaves room to speed convergence: two consecutive checked rounds give the observed
+    The stopping bound holds after any starting vector. That leaves room to speed convergence: two consecutive checked rounds give the observed
     contraction ratio q = |x2 - x1| / |x1 - x0|, and the vector is moved to
     x2 + (x2 - x1) * q / (1 - q), where a geometrically shrinking error would end up. The
     next rounds run from there and the bound decides when to stop.
     """
-    factor = (1.0 - reset) / reset
     state = _step(None, shares, reset, reset)
     previous_delta = None
     for i in range(2, max_iterations + 1):
@@ -114,8 +108,9 @@ def _iterate_to_fixpoint(vertices, shares, store, reset, tolerance, max_iteratio
         paired = store.save(
             new.join(state.select("id", F.col("rank").alias("old")), "id", "full")
             .select("id", F.coalesce("rank", F.lit(reset)).alias("rank"), F.coalesce("old", F.lit(reset)).alias("old")))
-        delta = paired.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
-        if delta * factor <= tolerance * reset:
+        change = F.abs(F.col("rank") - F.col("old"))
+        delta, largest = (x or 0.0 for x in paired.agg(F.sum(change), F.max(change)).first())
+        if largest <= tolerance * reset:
             return _complete(vertices, paired.select("id", "rank"), reset, reset)
         state = paired.select("id", "rank")
         if phase == 1 and previous_delta:

@@ -34,6 +34,11 @@ def hashtag_window_top10(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
     return ht.rank_in_windows(hashtag_window_counts(spark, base_dir), k=k)
 
 
+def hashtag_window_top10_arrival(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The top tags of windows over arrival time."""
+    return ht.rank_in_windows(hashtag_arrival_windows(spark, base_dir), k=k)
+
+
 def hashtag_window_rarest10(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return ht.rank_in_windows(hashtag_window_counts(spark, base_dir), k=k, ascending=True)
 

@@ -26,12 +26,16 @@ HASHTAG_WINDOW_COUNTS_SQL = _TAGS + _WINDOWED.format(t="created_at") + "SELECT *
 
 HASHTAG_ARRIVAL_WINDOWS_SQL = _TAGS + _WINDOWED.format(t="received_at") + "SELECT * FROM counts"
 
-HASHTAG_WINDOW_TOP10_SQL = _TAGS + _WINDOWED.format(t="created_at") + """
+_TOP10 = """
 SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, tag, count FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, tag) AS rank FROM counts)
 WHERE rank <= 10
 """
 
+HASHTAG_WINDOW_TOP10_SQL = _TAGS + _WINDOWED.format(t="created_at") + _TOP10
+
+HASHTAG_WINDOW_TOP10_ARRIVAL_SQL = _TAGS + _WINDOWED.format(t="received_at") + _TOP10
+
 HASHTAG_WINDOW_RAREST10_SQL = _TAGS + _WINDOWED.format(t="created_at") + """
 SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, tag, count FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count ASC, tag) AS rank FROM counts)

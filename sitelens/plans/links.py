@@ -75,7 +75,15 @@ def topic_pagerank(spark: SparkSession, base_dir: str, term: str = DEFAULT_TOPIC
 
 
 def link_pagerank_converged(spark: SparkSession, base_dir: str, tolerance: float = 1e-7) -> DataFrame:
-    vertices, edges = link_graph(_articles(spark, base_dir))
+    return _converged_ranks(*link_graph(_articles(spark, base_dir)), tolerance)
+
+
+def topic_pagerank_converged(spark: SparkSession, base_dir: str, term: str = DEFAULT_TOPIC,
+                             tolerance: float = 1e-7) -> DataFrame:
+    return _converged_ranks(*topic_subgraph(*link_graph(_articles(spark, base_dir)), term), tolerance)
+
+
+def _converged_ranks(vertices: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
     ranks = pr.converged_pagerank(vertices, edges, tolerance=tolerance)
     return vertices.join(ranks, "id", "left").select("id", "title", F.coalesce("rank", F.lit(0.15)).alias("rank"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.operators import pagecounts as pc
+from sitelens.session import local_path
 from sitelens.sources.dumps import preview_file, read_dump_lines
 from sitelens.sources.sinks import format_pair, write_text_lines
 from sitelens.sources.tables import read_table, table_path
@@ -52,6 +53,10 @@ def daily_english_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return pc.daily_views(_lines(spark, base_dir), project="en")
 
 
+def project_daily_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pc.project_daily_views(_lines(spark, base_dir))
+
+
 def english_page_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return pc.page_totals(_lines(spark, base_dir), project="en")
 
@@ -93,15 +98,29 @@ def site_counts_job(spark: SparkSession, input_path: str, output_path: str, proj
     return totals
 
 
+def _plain(location: str) -> str:
+    """A folder's path in one form: local ones without a scheme, none with a slash at the end."""
+    return local_path(location).replace("//", "/").rstrip("/")
+
+
 def register_pagecount_table(spark: SparkSession, name: str, location: str) -> None:
-    """Register a folder of space-delimited dump files as an external table, idempotently.
+    """Register a folder of space-delimited dump files as an external table.
+
+    A name that stands for the same folder is refreshed, so that new files are seen; one that
+    stands for another folder is registered anew, which leaves the files of both alone.
 
     Quoting is off (a leading ``"`` belongs to the name), ``\\N`` and empty fields are NULL,
     and counts that are not 32-bit integers are NULL. The path is passed as a value, never
     spliced into SQL text.
     """
     if spark.catalog.tableExists(name):
-        return
+        detail = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if detail.get("Type") != "EXTERNAL":
+            raise ValueError(f"{name} is a table with data of its own")
+        if _plain(detail["Location"]) == _plain(location):
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(
         name, path=location, source="csv", schema=PAGECOUNT_SCHEMA,
         sep=" ", quote="", escape="", nullValue="\\N", mode="PERMISSIVE", header="false",

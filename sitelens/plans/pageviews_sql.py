@@ -58,6 +58,11 @@ SELECT split_part(dt, '-', 1) AS day, CAST(sum(page_views) AS BIGINT) AS views
 FROM p WHERE project_code = 'en' GROUP BY 1
 """
 
+PROJECT_DAILY_VIEWS_SQL = _PARSED + """
+SELECT project_code, split_part(dt, '-', 1) AS day, CAST(sum(page_views) AS BIGINT) AS views
+FROM p WHERE line <> '' GROUP BY 1, 2
+"""
+
 MERGED_PAGE_TOTALS_SQL = _PARSED + """
 SELECT page_name, CAST(sum(page_views) AS BIGINT) AS views, count(*) AS lines
 FROM (SELECT DISTINCT ON (file_name, line_no) * FROM p) WHERE project_code = 'en' GROUP BY page_name

@@ -58,6 +58,24 @@ def test_sql_page_ranking_job(spark, dump_dir, scratch):
     pageviews.register_pagecount_table(spark, "dump_table_test", dump_dir)
 
 
+def test_external_table_follows_its_folder(spark, scratch):
+    def totals(folder):
+        pageviews.register_pagecount_table(spark, "moving_dumps", folder)
+        return {(r["page_name"], r["views"]) for r in pageviews.ranked_pages_sql(spark, "moving_dumps").collect()}
+
+    folders = [os.path.join(scratch, name) for name in ("first", "second")]
+    for folder, page in zip(folders, "AB"):
+        os.makedirs(folder)
+        with open(os.path.join(folder, "f1"), "w") as f:
+            f.write(f"d en {page} 1 1\n")
+    assert totals(folders[0]) == {("A", 1)}
+    assert totals(folders[1]) == {("B", 1)}
+    with open(os.path.join(folders[1], "f2"), "w") as f:
+        f.write("d en C 2 1\n")
+    assert totals(folders[1]) == {("B", 1), ("C", 2)}
+    assert totals(folders[0]) == {("A", 1)}
+
+
 def test_shard_preview_text(spark, dump_dir):
     rows = pageviews.shard_preview_job(spark, dump_dir, "pagecounts-20240512-000000-c001", n=2).collect()
     assert [(r["line_no"], r["line"]) for r in rows] == [(1, DUMP[5]), (2, DUMP[6])]

@@ -14,6 +14,7 @@ CASES = [
     (pageviews.pagecounts_quarantine, pageviews_sql.QUARANTINED_LINES_SQL),
     (pageviews.project_page_totals, pageviews_sql.PROJECT_PAGE_TOTALS_SQL),
     (pageviews.daily_english_views, pageviews_sql.DAILY_ENGLISH_VIEWS_SQL),
+    (pageviews.project_daily_views, pageviews_sql.PROJECT_DAILY_VIEWS_SQL),
     (pageviews.english_page_totals, pageviews_sql.ENGLISH_PAGE_TOTALS_SQL),
     (pageviews.ranked_english_pages, pageviews_sql.RANKED_ENGLISH_PAGES_SQL),
     (pageviews.preview_first_dump_file, pageviews_sql.FIRST_FILE_PREVIEW_SQL),
@@ -21,6 +22,7 @@ CASES = [
     (hashtags.hashtag_totals, hashtags_sql.HASHTAG_TOTALS_SQL),
     (hashtags.hashtag_window_counts, hashtags_sql.HASHTAG_WINDOW_COUNTS_SQL),
     (hashtags.hashtag_window_top10, hashtags_sql.HASHTAG_WINDOW_TOP10_SQL),
+    (hashtags.hashtag_window_top10_arrival, hashtags_sql.HASHTAG_WINDOW_TOP10_ARRIVAL_SQL),
     (hashtags.hashtag_window_rarest10, hashtags_sql.HASHTAG_WINDOW_RAREST10_SQL),
     (hashtags.hashtag_arrival_windows, hashtags_sql.HASHTAG_ARRIVAL_WINDOWS_SQL),
     (ratings.rating_stats, ratings_sql.RATING_STATS_SQL),

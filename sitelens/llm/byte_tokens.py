@@ -40,7 +40,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     sizes = np.array([len(a) for a in arrays], np.uint32)
     flat = np.concatenate([sizes, *arrays]).astype("<u4")
     planes = flat.view(np.uint8).reshape(-1, 4).T
-    return len(arrays).to_bytes(1, "little") + zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
+    return len(arrays).to_bytes(1, "little") + zstandard.ZstdCompressor(level=6).compress(planes.tobytes())
 
 
 def unpack(data: bytes) -> list[np.ndarray]:
@@ -64,7 +64,7 @@ def word_starts(t: Texts) -> np.ndarray:
 def _split(n_buckets: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        squeeze = zstandard.ZstdCompressor(level=1).compress
+        squeeze = zstandard.ZstdCompressor(level=6).compress
         for batch in batches:
             for t in texts(batch.column(1), BLOCK_BYTES):
                 w = words(t, np.ones(len(t.data), dtype=bool), cut=word_starts(t))
@@ -109,7 +109,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def _known_words(ranks: tuple[str, ...]) -> WordIds:
     encode = tiktoken.Encoding("words", pat_str=BYTE_PATTERN, mergeable_ranks=read_ranks(list(ranks)),
                                special_tokens={}).encode_ordinary
-    return WordIds(lambda new: ragged([encode(word) for word in new]), capacity=1_000_000)
+    return WordIds(lambda new: ragged([encode(word) for word in new]), capacity=300_000)
 
 
 def _encode(ranks):

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +35,8 @@ from sitelens.operators.iterative import RoundStore
 
 SHINGLE = 5
 PERCENT = 80
-COUNTERS = 1 << 22
+COUNTERS = 1 << 24
+SLICES = 64  # of the counters, when those of all tasks are added up
 PARTS = 128  # by hash, for the bound on overlaps
 MARKS = 1 << 26  # bits of the table that tells which sets are in a pair
 
@@ -75,26 +77,39 @@ def _new(name: np.ndarray, size: np.ndarray, seen: set[int]) -> np.ndarray:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The set of every row; at the end, the counters that stand out in this task."""
-    names = ["key", "size", "set_id", "profile", "counter", "hits"]
-    counts, seen, kind = np.zeros(COUNTERS, np.int64), set(), None
+    """The set of every row; at the end, this task's counters in compressed slices."""
+    names = ["key", "size", "set_id", "profile", "slice", "hits"]
+    counts, seen, kind = np.zeros(COUNTERS, np.uint32), set(), None
     for batch in batches:
         kind = batch.column(0).type
         for t in texts(batch.column(1)):
             doc, key, size, name = shingle_sets(t)
             new = _new(name, size, seen)
-            counts += np.bincount((key[new[doc]] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            np.add.at(counts, (key[new[doc]] % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
             part = np.bincount(doc * PARTS + (key >> np.uint64(57)).astype(np.int64), minlength=len(t) * PARTS)
             profile = [row.tobytes() if use else None for row, use in zip(part.astype("<u4").reshape(-1, PARTS), new)]
-            none = pa.nulls(len(t), pa.int64())
             yield pa.record_batch([batch.column(0).slice(t.first, len(t)), pa.array(size), pa.array(name),
-                                   pa.array(profile, pa.binary()), none, none], names)
-    mean = counts.mean()
-    high = np.flatnonzero(counts > mean + 4 * np.sqrt(mean) + 2)
-    if len(high):
-        none = pa.nulls(len(high), pa.int64())
-        yield pa.record_batch([pa.nulls(len(high), kind), none, none, pa.nulls(len(high), pa.binary()),
-                               pa.array(high), pa.array(counts[high])], names)
+                                   pa.array(profile, pa.binary()), pa.nulls(len(t), pa.int64()),
+                                   pa.nulls(len(t), pa.binary())], names)
+    if seen:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        hits = [squeeze(part.view(np.uint8).reshape(-1, 4).T.tobytes()) for part in np.split(counts, SLICES)]
+        none = pa.nulls(SLICES, pa.int64())
+        yield pa.record_batch([pa.nulls(SLICES, kind), none, none, pa.nulls(SLICES, pa.binary()),
+                               pa.array(range(SLICES)), pa.array(hits, pa.binary())], names)
+
+
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of each slice over all tasks, as steps of a quarter of a power of two."""
+    totals: dict[int, np.ndarray] = {}
+    expand = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for part, hits in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            planes = np.frombuffer(expand(hits), np.uint8).reshape(4, -1)
+            counts = np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+            totals[part] = totals[part] + counts if part in totals else counts
+    steps = [(4 * np.log2(1 + t)).astype(np.uint8).tobytes() for t in totals.values()]
+    yield pa.record_batch([pa.array(totals, pa.int64()), pa.array(steps, pa.binary())], ["slice", "levels"])
 
 
 def _leading(levels):
@@ -173,11 +188,13 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     store = RoundStore(spark, "near-duplicates", keep=99)
     kind = documents.schema[key].dataType.simpleString()
     found = store.save(documents.select(key, text).mapInArrow(
-        _measure, f"key {kind}, size long, set_id long, profile binary, counter long, hits long"))
+        _measure, f"key {kind}, size long, set_id long, profile binary, slice long, hits binary"))
     profiles = found.where("profile is not null").select("set_id", "profile").dropDuplicates(["set_id"])
     levels = np.zeros(COUNTERS, np.uint8)
-    high = found.where("counter is not null").groupBy("counter").agg(F.sum("hits").alias("hits")).toArrow()
-    levels[high["counter"].to_numpy()] = np.log2(high["hits"].to_numpy()).astype(np.uint8) + 1
+    counted = found.where("slice is not null").select("slice", "hits").repartition(SLICES, "slice")
+    for row in counted.mapInArrow(_levels, "slice long, levels binary").toArrow().to_pylist():
+        part = np.frombuffer(row["levels"], np.uint8)
+        levels[row["slice"] * len(part):(row["slice"] + 1) * len(part)] = part
 
     block = Window.partitionBy("shingle")
     entries = documents.select(text).mapInArrow(
@@ -213,7 +230,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     if not more.isEmpty():
         group = _groups(links.union(more))
 
-    rows = found.where("counter is null").select("key", "size", F.when(F.col("size") > 0, F.col("set_id")).alias("set_id"))
+    rows = found.where("slice is null").select("key", "size", F.when(F.col("size") > 0, F.col("set_id")).alias("set_id"))
     sets = rows.where("size > 0").groupBy("set_id").agg(F.min("key").alias("first")).join(group, "set_id", "left")
     sets = sets.withColumn("group", F.coalesce("group", "set_id"))
     smallest = sets.groupBy("group").agg(F.min("first").alias("component"))

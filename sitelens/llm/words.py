@@ -111,7 +111,9 @@ def words(t: Texts, inside: np.ndarray, code: np.ndarray = EXACT, cut: np.ndarra
 
 def spans_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray, code: np.ndarray = EXACT) -> np.ndarray:
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(code[data] * _power(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
+    np.take(code, data, out=sums[1:])
+    sums[1:] *= _power(_BASE, len(data))
+    np.cumsum(sums, out=sums)
     return mix((sums[end] - sums[start]) * _power(_BASE_INVERSE, len(data) + 1)[start])
 
 

@@ -32,6 +32,7 @@ from sitelens.llm.vocabulary import BYTE_PATTERN, Ragged, WordIds, ragged, read_
 from sitelens.llm.words import LETTER, WHITE, Texts, spans_hash, texts, words
 
 BLOCK_BYTES = 6 << 20
+NO_BYTE = "\u0100"  # a character that stands for no byte
 PARTS = "block long, bucket int, kind int, keys binary, payload binary"
 
 
@@ -181,32 +182,15 @@ def read_rank_lines(path: str) -> tuple[str, ...]:
 def decode_ids(encoded: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
     """The rows with a column ``decoded``: the bytes that the ids stand for.
 
-    Ids are looked up in the table of token bytes, whose size the vocabulary fixes.
+    Each id is looked up in the table of token bytes, whose size the vocabulary fixes. Null lists
+    and ids that the table lacks stand for nothing.
     """
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_rank_lines(ranks_path))
-    at = encoded.columns.index(ids)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _token_bytes(ranks.value)
-        for batch in batches:
-            column = batch.column(at)
-            lists = column.flatten().to_numpy(zero_copy_only=False)
-            counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            out, end = [], np.cumsum(counts)
-            for a, b in zip(end - counts, end):
-                out.append(table.take(lists[a:b]).flat.tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{fields}, decoded binary")
-
-
-@lru_cache(maxsize=1)
-def _token_bytes(ranks: tuple[str, ...]) -> Ragged:
-    by_id = {i: token for token, i in read_ranks(list(ranks)).items()}
-    tokens = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
-    return Ragged(np.frombuffer(b"".join(tokens), np.uint8), np.array([len(x) for x in tokens]))
+    by_id = {i: token for token, i in read_ranks(list(read_rank_lines(ranks_path))).items()}
+    # One character for each byte, so that tokens can be joined even where they cut a letter in two.
+    tokens = [by_id.get(i, b"").decode("latin-1") for i in range(max(by_id) + 1)]
+    table = F.split(F.lit(NO_BYTE.join(tokens)), NO_BYTE, -1)
+    text = F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")
+    return encoded.withColumn("decoded", F.encode(F.coalesce(text, F.lit("")), "ISO-8859-1"))
 
 
 def token_digests(documents: DataFrame, ranks_path: str, key: str = "doc_id") -> DataFrame:

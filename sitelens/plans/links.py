@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators import components as cc
 from sitelens.operators import links as lk
 from sitelens.operators import pagerank as pr
+from sitelens.session import scratch_path
 from sitelens.sources.dumps import read_dump_lines, read_shard_lines
 from sitelens.sources.sinks import format_pair, write_text_lines
-from sitelens.sources.tables import read_table
+from sitelens.sources.tables import read_table, table_path
 
 DEFAULT_GLOB = "part*1"
 DEFAULT_TOPIC = "berkeley"
@@ -101,18 +104,21 @@ def missing_link_targets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def link_rankings(spark: SparkSession, base_dir: str, glob: str = DEFAULT_GLOB, term: str = DEFAULT_TOPIC,
                   iterations: int = 5) -> DataFrame:
-    """The link job's ranks without writing text: ``graph`` is ``all`` or the topic term."""
-    lines = read_shard_lines(read_table(spark, base_dir, "articles"), glob)
-    vertices, edges = link_graph(lk.parse_articles(lines, keep=()))
-    everything = ranked_vertices(vertices, edges, iterations)
-    kept, inside = topic_subgraph(vertices, edges, term)
-    topical = ranked_vertices(kept, inside, iterations)
-    return (everything.select(F.lit("all").alias("graph"), "id", "title", "rank")
-            .unionByName(topical.select(F.lit(term).alias("graph"), "id", "title", "rank")))
+    """The link job over the articles table, with its text output in the scratch folder."""
+    return article_links_job(spark, table_path(base_dir, "articles"), scratch_path(spark, "article-links"), glob,
+                             term, iterations, fmt="parquet")
 
 
 # ---------------------------------------------------------------- job
 
+def _first_line(spark: SparkSession, lines: DataFrame, input_path: str, fmt: str) -> list:
+    """The first line of the first shard by name; of text shards only that one is opened."""
+    if fmt != "text":
+        return lines.orderBy("shard", "line_no").take(1)
+    names = sorted(unquote(path.rpartition("/")[2]) for path in lines.inputFiles())
+    return read_dump_lines(spark, input_path, file_col="shard", glob=names[0]).take(1) if names else []
+
+
 def article_links_job(spark: SparkSession, input_path: str, output_path: str, glob: str = DEFAULT_GLOB,
                       term: str = DEFAULT_TOPIC, iterations: int = 5, fmt: str = "text",
                       report=print) -> DataFrame:
@@ -120,13 +126,12 @@ def article_links_job(spark: SparkSession, input_path: str, output_path: str, gl
 
     Writes every vertex as ``(rank,title)`` lines, rank descending, to
     ``output_path + "-top10"`` and the topic graph's to ``output_path + "-top10-" + term``.
-    The first input line goes to ``report``. Returns ``graph, id, title, rank`` rows, graph
+    The first line of the first shard goes to ``report``. Returns ``graph, id, title, rank`` rows, graph
     being ``all`` or the term.
     """
     lines = read_dump_lines(spark, input_path, fmt=fmt, file_col="shard", glob=glob)
-    first = lines.select("line").first()
-    if first is not None:
-        report(first["line"])
+    for row in _first_line(spark, lines, input_path, fmt):
+        report(row["line"])
     vertices, edges = link_graph(lk.parse_articles(lines, keep=()))
     everything = ranked_vertices(vertices, edges, iterations).persist()
     kept, inside = topic_subgraph(vertices, edges, term)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.operators import pagecounts as pc
-from sitelens.session import local_path
+from sitelens.session import local_path, scratch_path
 from sitelens.sources.dumps import preview_file, read_dump_lines
 from sitelens.sources.sinks import format_pair, write_text_lines
 from sitelens.sources.tables import read_table, table_path
@@ -42,7 +42,9 @@ def parsed_pagecounts(spark: SparkSession, base_dir: str, strict: bool = False)
 
 
 def pagecounts_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pc.quarantined_lines(_lines(spark, base_dir))
+    """Load the page-count table into the scratch folder; the lines that were set aside."""
+    return load_pagecounts_job(spark, table_path(base_dir, "pagecounts"), scratch_path(spark, "pagecounts-loaded"),
+                               fmt="parquet")
 
 
 def project_page_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,6 +85,22 @@ def preview_first_dump_file(spark: SparkSession, base_dir: str, n: int = 2) -> D
 
 # ---------------------------------------------------------------- jobs
 
+def load_pagecounts_job(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text",
+                        report=print) -> DataFrame:
+    """Load well-formed page-count lines as typed rows and set the others aside with a reason.
+
+    Writes the tables ``loaded`` and ``quarantined`` to a new folder, reports the number of rows
+    in each, which Parquet keeps in its footers, and returns the quarantined rows.
+    """
+    tables = {}
+    for name, rows in zip(("loaded", "quarantined"), pc.quarantine_split(read_dump_lines(spark, input_path, fmt=fmt))):
+        path = f"{output_path.rstrip('/')}/{name}"
+        rows.write.mode("errorifexists").parquet(path)
+        tables[name] = spark.read.schema(rows.schema).parquet(path)
+        report(f"{name}: {tables[name].count()} lines")
+    return tables["quarantined"]
+
+
 def site_counts_job(spark: SparkSession, input_path: str, output_path: str, project: str = "en",
                     num_files: int = 4, fmt: str = "text") -> DataFrame:
     """Total views per page of one project, written as ``(page_name,views)`` lines.

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from sitelens.operators import factor_model as fm
 from sitelens.operators import ratings as rt
+from sitelens.session import scratch_path
 from sitelens.sources.tables import read_table
 
 PERSONAL_USER = 0
@@ -102,26 +103,31 @@ def select_model(spark: SparkSession, base_dir: str) -> tuple[SplitSet, fm.Selec
     return s, fm.grid_search(s.training, s.validation)
 
 
-def factor_model_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return select_model(spark, base_dir)[1].metrics
+def factor_model_grid_search(spark: SparkSession, base_dir: str, save_path: str | None = None) -> DataFrame:
+    """Validation errors of the grid. The best model is kept in ``save_path``, or in the scratch
+    folder, for ``factor_model_test_rmse`` and ``recommendations_user0`` to load."""
+    _, sel = select_model(spark, base_dir)
+    fm.save_selection(sel, save_path or scratch_path(spark, "factor-model"))
+    return sel.metrics
 
 
-def _test_rmse(spark: SparkSession, s: SplitSet, sel: fm.Selection) -> DataFrame:
+def factor_model_test_rmse(spark: SparkSession, base_dir: str, saved: str | None = None) -> DataFrame:
+    """Test error of the model kept in ``saved``, or else of one chosen now."""
+    if saved:
+        s, sel = _split_set(spark, base_dir), fm.load_selection(spark, saved)
+    else:
+        s, sel = select_model(spark, base_dir)
     n, err = fm.rmse(fm.predict(sel.best_model, s.test))
     return spark.createDataFrame([(sel.best_rank, sel.best_iterations, sel.best_lambda, n, err)],
                                  "rank int, iterations int, lambda double, n_test bigint, test_rmse double")
 
 
-def factor_model_test_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
-    s, sel = select_model(spark, base_dir)
-    return _test_rmse(spark, s, sel)
-
-
-def recommendations_user0(spark: SparkSession, base_dir: str, user_id: int = PERSONAL_USER, k: int = 50) -> DataFrame:
-    _, sel = select_model(spark, base_dir)
+def recommendations_user0(spark: SparkSession, base_dir: str, user_id: int = PERSONAL_USER, k: int = 50,
+                          saved: str | None = None) -> DataFrame:
+    """The best items for one user, by the model kept in ``saved`` or else by one chosen now."""
+    sel = fm.load_selection(spark, saved) if saved else select_model(spark, base_dir)[1]
     recs = fm.recommend_for_user(sel.best_model, user_id, k)
-    from sitelens.operators.ratings import attach_titles
-    return attach_titles(recs, _movies(spark, base_dir)).select("position", "item_id", "title", "score")
+    return rt.attach_titles(recs, _movies(spark, base_dir)).select("position", "item_id", "title", "score")
 
 
 def recommendations_all_users(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -186,8 +192,3 @@ def movie_recommendation_job(spark: SparkSession, ratings_path: str, movies_path
     out = recs.select("position", "item_id", "title", "score").persist()
     out.write.mode("errorifexists").parquet(output_path)
     return out
-
-
-def movie_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The recommendation job's result over the tables of ``base_dir``, without writing."""
-    return recommendations_user0(spark, base_dir)

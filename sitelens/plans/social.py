@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sitelens.operators import components as cc
 from sitelens.operators import social as sg
-from sitelens.sources.tables import read_table
+from sitelens.session import scratch_path
+from sitelens.sources.tables import read_table, table_path
 
 ADULT_AGE = 30
 
@@ -122,10 +123,10 @@ def _fmt(template: str, *cols) -> F.Column:
 
 
 def graph_messages(people: DataFrame, likes: DataFrame, summary: DataFrame | None = None,
-                   over_age: int = 30, strong_above: int = 5) -> DataFrame:
-    """The graph report as ``(kind, message)`` sentences. NULL prints as ``null`` and the
+                   over_age: int = 30, strong_above: int = 5, adult_age: int = ADULT_AGE) -> DataFrame:
+    """The graph report as ``(kind, message)`` sentences; ``adult_age`` is that of the summary. NULL prints as ``null`` and the
     mean age as Java's ``Double.toString``, which is Spark's double-to-string cast."""
-    s = summary if summary is not None else person_summary(people, likes)
+    s = summary if summary is not None else person_summary(people, likes, adult_age)
     name, ident = F.col("name"), F.col("id")
     over = s.where(F.col("age") > over_age).select(
         F.lit("over30").alias("kind"), _fmt("%s is %s years old", name, F.col("age")).alias("message"))
@@ -146,7 +147,7 @@ def graph_messages(people: DataFrame, likes: DataFrame, summary: DataFrame | Non
     mean = s.select(F.lit("mean").alias("kind"), F.when(
         F.col("mean_follower_age").isNull(), _fmt("%s doesn't have followers", name)).otherwise(
         _fmt("%s's followers' average age is %s", name, F.col("mean_follower_age").cast("string"))).alias("message"))
-    comp = s.where(F.col("age") >= ADULT_AGE).select(
+    comp = s.where(F.col("age") >= adult_age).select(
         F.lit("component").alias("kind"), _fmt("%s is in component %s", name, F.col("component")).alias("message"))
     out = over
     for part in (listing, liked, balanced, oldest, mean, comp):
@@ -160,8 +161,9 @@ def social_graph_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def social_graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    people, likes = _graph(spark, base_dir)
-    return person_summary(people, likes)
+    """The summary job over the tables of ``base_dir``, with its reports in the scratch folder."""
+    return social_graph_job(spark, table_path(base_dir, "people"), table_path(base_dir, "likes"),
+                            scratch_path(spark, "social-graph"))
 
 
 def social_graph_job(spark: SparkSession, people_path: str, likes_path: str, output_path: str) -> DataFrame:

@@ -92,7 +92,7 @@ def test_article_links_job(spark, scratch):
     seen = []
     out = os.path.join(scratch, "out")
     result = link_plans.article_links_job(spark, src, out, report=seen.append)
-    assert seen and seen[0].startswith(("Berkeley", "UC Berkeley", "California"))
+    assert seen == ["Berkeley\t[[UC Berkeley]] [[California]]"]
     graphs = {(r["graph"], r["title"]) for r in result.collect()}
     assert ("all", "California") in graphs and ("berkeley", "UC Berkeley") in graphs
     assert ("all", "Ignored") not in graphs
@@ -115,6 +115,28 @@ def test_social_graph_job(spark, small_dir, scratch):
     assert _lines(os.path.join(out, "balanced"))
 
 
+def test_load_pagecounts_job(spark, scratch):
+    src, out, said = os.path.join(scratch, "dumps"), os.path.join(scratch, "loaded"), []
+    os.makedirs(src)
+    with open(os.path.join(src, "pagecounts-1"), "w") as f:
+        f.write("20090505-000000 en Main_Page 3 40\n20090505-000000 en Main_Page three 40\n\n")
+    bad = pageviews.load_pagecounts_job(spark, src, out, report=said.append)
+    assert {r["line"] for r in bad.collect()} == {"20090505-000000 en Main_Page three 40", ""}
+    good = spark.read.parquet(os.path.join(out, "loaded")).collect()
+    assert [(r["page_name"], r["page_views"]) for r in good] == [("Main_Page", 3)]
+    assert said == ["loaded: 1 lines", "quarantined: 2 lines"]
+
+
+def test_saved_selection(spark, small_dir, scratch):
+    saved = os.path.join(scratch, "model")
+    metrics = ratings.factor_model_grid_search(spark, small_dir, save_path=saved)
+    best = metrics.where("best").first()
+    error = ratings.factor_model_test_rmse(spark, small_dir, saved=saved).first()
+    assert (error["rank"], error["iterations"], error["lambda"]) == (best["rank"], best["iterations"], best["lambda"])
+    assert error["test_rmse"] > 0
+    assert ratings.recommendations_user0(spark, small_dir, k=5, saved=saved).count() == 5
+
+
 def test_degree_law(spark, small_dir):
     deg = social.people_degrees(spark, small_dir).agg(F.sum("in_degree"), F.sum("out_degree")).first()
     n = read_table(spark, small_dir, "likes").count()

@@ -1,66 +1,74 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Labels start as each vertex's own id. Each round does two things: every vertex takes the
-smallest label among itself and its neighbours (one join and one partial aggregate), then
-every vertex jumps to its label's label (pointer jumping, one join). Labels only decrease
-and always name a vertex of the same component; at the fixed point every vertex carries the
-smallest id of its component. Pointer jumping makes long chains converge in a logarithmic
-number of rounds instead of one round per hop of the diameter.
-
-Labels are written to the shared checkpoint folder every round (see ``RoundStore``), so
-lineage stays short and a lost executor only repeats the current round. Convergence is tested with one
-aggregate: since labels never increase, an unchanged sum means no label changed.
+Each round shrinks the graph. Every vertex picks, among itself and its neighbours, the one
+that comes first in a random order, and merges into it: edges get the picked vertices as their
+new ends, and loops and repeated edges go. The order is new in every round, so chains and stars
+alike lose a fixed share of their vertices per round on average, and the rounds get cheaper as
+the graph gets smaller. When no edge is left, the picks are followed from the last round back to
+the first, and each component takes its smallest id.
+
+Picks and edges are written to the shared checkpoint folder every round (see ``RoundStore``),
+so lineage stays short and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.operators.iterative import RoundStore, fixed_plans
+from sitelens.operators.iterative import RoundStore
 
 
-class NoConvergence(RuntimeError):
-    """Raised when the label propagation does not settle within the round budget."""
+def distinct_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Each linked pair once, as ``(a, b)`` with ``a < b``; loops are left out."""
+    return (edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
+            .where(F.col("a") < F.col("b")).distinct())
 
 
-def undirected_adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Distinct neighbour pairs ``(u, v)`` in both directions, loops removed."""
-    pairs = (edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
-             .where(F.col("a") != F.col("b")).distinct())
-    return pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        pairs.select(F.col("b").alias("u"), F.col("a").alias("v")))
+def pick_neighbours(edges: DataFrame, order: int) -> DataFrame:
+    """``(id, pick)`` for every end of an edge: the first of it and its neighbours in a random order."""
+    def place(vertex: Column) -> Column:
+        return F.struct(F.xxhash64(vertex, F.lit(order)).alias("place"), vertex.alias("id"))
 
+    both = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")),
+                   F.struct(F.col("b").alias("id"), F.col("a").alias("other")))
+    first = edges.select(F.inline(both)).groupBy("id").agg(F.min(place(F.col("other"))).alias("first"))
+    return first.select("id", F.least("first", place(F.col("id")))["id"].alias("pick"))
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200,
-                         src: str = "src", dst: str = "dst") -> DataFrame:
+
+def merge_ends(edges: DataFrame, picks: DataFrame) -> DataFrame:
+    """The edges between the picked vertices."""
+    a = picks.select(F.col("id").alias("a"), F.col("pick").alias("src"))
+    b = picks.select(F.col("id").alias("b"), F.col("pick").alias("dst"))
+    return distinct_edges(edges.join(a, "a").join(b, "b"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(id, component)`` for every vertex id; component is the smallest id it reaches.
 
     ``edges`` should only join vertices of ``vertices``; direction is ignored.
     """
     spark = vertices.sparkSession
-    adjacency = RoundStore(spark, "components-adjacency").save(undirected_adjacency(edges, src, dst))
-    store = RoundStore(spark, "components-labels")
-    labels = store.save(vertices.select("id", F.col("id").alias("label")).distinct())
-    previous = _label_sum(labels)
-    for _ in range(max_rounds):
-        neighbour_min = (adjacency.join(labels.select(F.col("id").alias("v"), "label"), "v")
-                         .groupBy("u").agg(F.min("label").alias("nl")))
-        hooked = (labels.join(neighbour_min, labels["id"] == neighbour_min["u"], "left")
-                  .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        parents = hooked.select(F.col("id").alias("label"), F.col("label").alias("parent"))
-        jumped = (hooked.join(parents, "label", "left")
-                  .select("id", F.least("label", F.coalesce("parent", "label")).alias("label")))
-        labels = store.save(jumped)
-        current = _label_sum(labels)
-        if current == previous:
-            return labels.select("id", F.col("label").alias("component"))
-        previous = current
-    raise NoConvergence(f"components did not converge in {max_rounds} rounds")
-
-
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    graphs, picked = RoundStore(spark, "components-edges"), RoundStore(spark, "components-picks", keep=None)
+    rest, rounds = graphs.save(distinct_edges(edges, src, dst)), []
+    while not rest.isEmpty():
+        rounds.append(picked.save(pick_neighbours(rest, len(rounds))))
+        rest = graphs.save(merge_ends(rest, rounds[-1]))
+    found = vertices.select("id").distinct()
+    if rounds:
+        ends = rounds.pop()
+        while rounds:
+            later = ends.select(F.col("id").alias("pick"), F.col("pick").alias("last"))
+            ends = rounds.pop().join(later, "pick", "left").select("id", F.coalesce("last", "pick").alias("pick"))
+        ends = picked.save(ends)
+        smallest = ends.groupBy("pick").agg(F.min("id").alias("component"))
+        found = found.join(ends.join(smallest, "pick").select("id", "component"), "id", "left")
+    else:
+        found = found.withColumn("component", F.col("id"))
+    labels = RoundStore(spark, "components").save(found.select("id", F.coalesce("component", "id").alias("component")))
+    graphs.close()
+    picked.close()
+    return labels
 
 
 def component_sizes(components: DataFrame, edges: DataFrame, src: str = "src") -> DataFrame:

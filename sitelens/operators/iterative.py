@@ -3,8 +3,8 @@
 Each round's state is written as Parquet and read back. This cuts the lineage like a
 checkpoint, survives the loss of executors, and also resets the optimizer's size
 estimates, which a checkpoint would carry over from the whole lineage (for joins the
-estimate is a product, so it grows without bound over many rounds). Only the last two
-rounds are kept; older round folders, all written by this object, are removed.
+estimate is a product, so it grows without bound over many rounds). Only the last rounds are
+kept, two unless asked otherwise; older round folders, all written by this object, are removed.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from sitelens.session import scratch_path
 
 
 class RoundStore:
-    def __init__(self, spark: SparkSession, name: str, keep: int = 2):
+    def __init__(self, spark: SparkSession, name: str, keep: int | None = 2):
         self.spark = spark
         self.root = scratch_path(spark, name)
         self.keep = keep
@@ -30,7 +30,7 @@ class RoundStore:
         self.rounds += 1
         df.write.parquet(path)
         self.live.append(path)
-        while len(self.live) > self.keep:
+        while self.keep is not None and len(self.live) > self.keep:
             self._delete(self.live.pop(0))
         return self.spark.read.parquet(path)
 

@@ -78,6 +78,15 @@ def test_components_chain(spark):
     assert comp[1000] == comp[1001] == 1000 and comp[2000] == 2000
 
 
+def test_components_shrink_the_graph(spark):
+    edges = cc.distinct_edges(spark.createDataFrame([(i, i + 1) for i in range(300)], "src bigint, dst bigint"))
+    sizes = [edges.count()]
+    while sizes[-1]:
+        edges = spark.createDataFrame(cc.merge_ends(edges, cc.pick_neighbours(edges, len(sizes))).collect(), edges.schema)
+        sizes.append(edges.count())
+    assert sizes == sorted(set(sizes), reverse=True) and len(sizes) < 20
+
+
 ARTICLE_LINES = [
     "Berkeley\t[[UC Berkeley]] [[uc berkeley]] [[California]] [[Nowhere]]",
     "UC Berkeley\t[[Berkeley]] [[California|the state]]",

@@ -7,6 +7,8 @@ first character is ``#``, kept exactly as written.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,49 +72,20 @@ def rank_in_windows(counts: DataFrame, k: int = 10, ascending: bool = False) ->
     return ranked.where(F.col("rank") <= k).select("window_start", "window_end", "rank", "tag", "count")
 
 
-def misra_gries_summary(tags: DataFrame, capacity: int) -> DataFrame:
-    """Per-partition Misra-Gries summaries of the ``tag`` column, as ``(tag, est, n)`` rows.
+def heavy_hitters(tags: DataFrame, support: float = 0.001, error: float = 0.0005, groups: int = 16) -> DataFrame:
+    """Tags making up at least ``support`` of all N occurrences, counts within ``error / 2``·N.
 
-    Each partition keeps at most ``capacity`` counters; a counter undercounts its tag by at
-    most n / (capacity + 1), n being the partition's number of tags, and summaries add up,
-    so their sum undercounts by at most N / (capacity + 1). Memory per task is bounded by
-    ``capacity`` plus one Arrow batch, and counting is vectorised per batch. One extra row
-    per partition (tag NULL) carries n.
-    """
-    import pandas as pd
-
-    def summarise(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch["tag"].dropna()
-            total += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"tag": list(counters.index) + [None],
-                            "est": list(counters.to_numpy()) + [0],
-                            "n": [0] * len(counters) + [total]})
-
-    return tags.select("tag").mapInPandas(summarise, "tag string, est long, n long")
-
-
-def heavy_hitters(tags: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Tags making up at least ``support`` of all occurrences, counts within ``error``·N.
-
-    Summaries with capacity ceil(2/error) undercount by less than error/2·N. A tag is
-    reported when its estimate reaches (support - error/2)·N, so every tag at or above
-    ``support`` is reported and none below ``support - error``; the reported count adds
-    error/4·N to the summary count, centring it within the bound. Only the merged summaries
-    (bounded by capacity per partition) are persisted; N is one number read from them.
+    Frequent-item sketches count the tags in bounded memory, merged on the map side. Each group of
+    tags, by hash, has a sketch of its own, so that merging is shared out too. A sketch that tracks
+    T tags never counts too few, and at most 3·N/T too many; so every tag at or above ``support`` is
+    reported, and none below ``support - error / 2``.
     """
-    import math
-    capacity = int(math.ceil(2.0 / error))
-    summary = misra_gries_summary(tags, capacity)
-    merged = summary.groupBy("tag").agg(F.sum("est").alias("est"), F.sum("n").alias("n")).persist()
-    total = merged.agg(F.sum("n")).first()[0] or 0
-    threshold = (support - error / 2.0) * total
-    shift = int(math.floor(error / 4.0 * total))
-    return (merged.where(F.col("tag").isNotNull() & (F.col("est") >= F.lit(threshold)))
-            .select("tag", (F.col("est") + F.lit(shift)).cast("bigint").alias("est_count")))
+    tracked = math.ceil(6 / error)
+    most = math.ceil(1 / (support - error / 2))
+    group = F.pmod(F.xxhash64("tag"), F.lit(groups)).alias("group")
+    sketches = tags.select("tag", group).groupBy("group").agg(
+        F.expr(f"approx_top_k(tag, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy(F.lit(0)))  # over one row per group
+    return (sketches.select(total.alias("total"), "top").select("total", F.inline("top"))
+            .where(F.col("count") >= support * F.col("total"))
+            .select(F.col("item").alias("tag"), F.col("count").alias("est_count")))

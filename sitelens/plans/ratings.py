@@ -130,19 +130,28 @@ def recommendations_user0(spark: SparkSession, base_dir: str, user_id: int = PER
     return rt.attach_titles(recs, _movies(spark, base_dir)).select("position", "item_id", "title", "score")
 
 
-def recommendations_all_users(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+def recommendations_all_users(spark: SparkSession, base_dir: str, k: int = 10, output_path: str | None = None) -> DataFrame:
+    """The best items for every user, stored for lookup in ``output_path`` or in the scratch folder."""
     s = _split_set(spark, base_dir)
-    model = fm.fit(s.training)
-    return fm.recommend_all(model, k=k)
+    path = output_path or scratch_path(spark, "recommendations")
+    write_recommendations(fm.recommend_all(fm.fit(s.training), k=k), path)
+    return spark.read.parquet(path).select("user_id", "rank", "item_id", "score")
+
+
+def write_recommendations(recs: DataFrame, path: str, buckets: int | None = None) -> None:
+    """Store recommendations for lookup by user: a folder for each hash bucket of the user id, as many
+    as shuffles have partitions unless ``buckets`` says otherwise, sorted by user within."""
+    buckets = buckets or int(recs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (recs.withColumns({"buckets": F.lit(buckets), "user_bucket": F.pmod(F.xxhash64("user_id"), F.lit(buckets))})
+     .repartition(buckets, "user_bucket").sortWithinPartitions("user_bucket", "user_id", "rank")
+     .write.mode("errorifexists").partitionBy("buckets", "user_bucket").parquet(path))
 
 
-def write_recommendations(recs: DataFrame, path: str, buckets: int = 16) -> None:
-    """Store recommendations partitioned for lookup by user: files are split by a hash
-    bucket of the user id and sorted by user within, so a reader filtering one user prunes
-    to one bucket folder and skips row groups by min/max statistics."""
-    (recs.withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-     .repartition("user_bucket").sortWithinPartitions("user_id", "rank")
-     .write.mode("errorifexists").partitionBy("user_bucket").parquet(path))
+def stored_recommendations(spark: SparkSession, path: str, user_id: int) -> DataFrame:
+    """One user's stored recommendations; only the folder of the user's bucket is read."""
+    bucket = F.pmod(F.xxhash64(F.lit(user_id).cast("bigint")), F.col("buckets"))
+    return (spark.read.parquet(path).where((F.col("user_bucket") == bucket) & (F.col("user_id") == user_id))
+            .select("user_id", "rank", "item_id", "score"))
 
 
 # ---------------------------------------------------------------- text inputs and the job

@@ -108,6 +108,19 @@ def test_recommend_all_users(spark, splits, scratch):
     assert per_user.where("n <> 10 OR d <> 10").count() == 0
     assert per_user.count() == splits.training.select("user_id").distinct().count()
     path = os.path.join(scratch, "recs")
-    ratings.write_recommendations(recs, path)
-    one = spark.read.parquet(path).where(F.col("user_id") == 0)
-    assert one.count() == 10
+    ratings.write_recommendations(recs, path, buckets=4)
+    one = ratings.stored_recommendations(spark, path, 0)
+    assert [r["rank"] for r in one.orderBy("rank").collect()] == list(range(1, 11))
+    assert len(spark.read.parquet(path).inputFiles()) == 4
+    scan = one._jdf.queryExecution().executedPlan()
+    assert "PartitionFilters: [isnotnull" in scan.toString() and "user_bucket" in scan.toString()
+
+
+def test_recommend_all_settles_ties_by_item(spark):
+    # Made-up ratings: 30 items rated alike by all users have equal factors and scores.
+    rows = [(u, i, 5.0) for u in range(6) for i in range(100, 130)] + [(u, i, 1.0) for u in range(6) for i in range(5)]
+    model = fm.fit(spark.createDataFrame(rows, "user_id int, item_id int, rating double"), iterations=3)
+    found = {}
+    for r in fm.recommend_all(model, k=10).orderBy("user_id", "rank").collect():
+        found.setdefault(r["user_id"], []).append(r["item_id"])
+    assert found == {u: list(range(100, 110)) for u in range(6)}

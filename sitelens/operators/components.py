@@ -1,11 +1,11 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Each round shrinks the graph. Every vertex picks, among itself and its neighbours, the one
+Each round shrinks the graph. Every vertex picks, among those at most two steps away, the one
 that comes first in a random order, and merges into it: edges get the picked vertices as their
-new ends, and loops and repeated edges go. The order is new in every round, so chains and stars
-alike lose a fixed share of their vertices per round on average, and the rounds get cheaper as
-the graph gets smaller. When no edge is left, the picks are followed from the last round back to
-the first, and each component takes its smallest id.
+new ends, and loops and repeated edges go. Two steps turn a star into one vertex at once, and an
+order that is new in every round shortens chains by a fixed share on average. When no edge is
+left, the picks are followed from the last round back to the first, and each component takes its
+smallest id.
 
 Picks and edges are written to the shared checkpoint folder every round (see ``RoundStore``),
 so lineage stays short and a lost executor only repeats the current round.
@@ -13,7 +13,7 @@ so lineage stays short and a lost executor only repeats the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.operators.iterative import RoundStore
@@ -26,14 +26,14 @@ def distinct_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
 
 
 def pick_neighbours(edges: DataFrame, order: int) -> DataFrame:
-    """``(id, pick)`` for every end of an edge: the first of it and its neighbours in a random order."""
-    def place(vertex: Column) -> Column:
-        return F.struct(F.xxhash64(vertex, F.lit(order)).alias("place"), vertex.alias("id"))
-
+    """``(id, pick)`` for every end of an edge: the first vertex within two steps, in a random order."""
     both = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")),
                    F.struct(F.col("b").alias("id"), F.col("a").alias("other")))
-    first = edges.select(F.inline(both)).groupBy("id").agg(F.min(place(F.col("other"))).alias("first"))
-    return first.select("id", F.least("first", place(F.col("id")))["id"].alias("pick"))
+    links = edges.select(F.inline(both))
+    own, other = (F.struct(F.xxhash64(c, F.lit(order)).alias("place"), F.col(c).alias("id")) for c in ("id", "other"))
+    near = links.groupBy("id").agg(F.min(F.least(own, other)).alias("first"))
+    passed = links.join(near.withColumnRenamed("id", "other"), "other").select("id", "first")
+    return near.unionByName(passed).groupBy("id").agg(F.min("first")["id"].alias("pick"))
 
 
 def merge_ends(edges: DataFrame, picks: DataFrame) -> DataFrame:

@@ -84,7 +84,9 @@ def test_components_shrink_the_graph(spark):
     while sizes[-1]:
         edges = spark.createDataFrame(cc.merge_ends(edges, cc.pick_neighbours(edges, len(sizes))).collect(), edges.schema)
         sizes.append(edges.count())
-    assert sizes == sorted(set(sizes), reverse=True) and len(sizes) < 20
+    assert sizes == sorted(set(sizes), reverse=True) and len(sizes) < 12
+    star = spark.createDataFrame([(i, 500) for i in range(400)], "a bigint, b bigint")
+    assert cc.merge_ends(star, cc.pick_neighbours(star, 0)).isEmpty()
 
 
 ARTICLE_LINES = [

@@ -1,12 +1,13 @@
 """Personal data: known kinds by their form, and further identifiers by their context.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have a form of their own. They
-are also the seeds of a search for identifiers without one. Wherever a word and a colon or an
-equals sign introduce a value, word and sign are a pattern and the value an instance of it.
-Patterns and instances form a graph. In each round a pattern is scored by the share of its
-instances that are known; trusted patterns make the rest of their instances known, which
-raises the scores of other patterns that share them. What trusted patterns introduce is
-personal data, if it holds a digit.
+are also the seeds of a search for identifiers without one. A value is a seed or any other
+word with a digit. The two words before a value, the two words after it, and a word that
+introduces it with a colon or an equals sign are its patterns. Patterns and values of all
+texts form a graph. In each round a pattern is scored by the share of its values that are
+known, and a value by the share of its patterns that are trusted; what passes raises the
+scores of its neighbours. Patterns with too few values to be judged do not count. A value
+that becomes known is personal data wherever it stands.
 
 Positions are in code points, with the end excluded. A null or empty text has no spans.
 Repeated rows have equal spans. A found value that overlaps one of a known kind is not
@@ -33,12 +34,24 @@ PATTERNS = {
 }
 # A cheap sign that a text can hold the kind at all.
 SIGNS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
-INTRODUCED = r"""(?<!\p{L})\p{L}{2,24}+\x20?[:=]\x20?["']?[^\s"'<>|,;]++"""
-INTRODUCER = r"""^\p{L}+\x20?[:=]\x20?["']?"""
+# Scripts without spaces have words of one character.
+SINGLE = r"[\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
+LETTER = rf"[\p{{L}}\p{{M}}&&[^{SINGLE[1:]}]"
+CHAR = rf"[0-9_{LETTER}]"
+# Signs inside a word: most of them between any two characters, a colon only after a digit.
+INNER = rf"(?:[@./+#%&~*-]|(?<=[0-9]):)(?={CHAR})"
+VALUE = "|".join([
+    PATTERNS["email"], PATTERNS["phone"], rf"(?<!{CHAR})[0-9](?:[\x20-]?[0-9]){{11,18}}+(?!{CHAR})",
+    rf"(?<!{CHAR}|{CHAR}[@./+#%&~*-])(?:[_{LETTER}]|(?<={CHAR}){INNER})*+[0-9](?:{CHAR}|{INNER})*+"])
+WORD = rf"(?:{SINGLE}|{LETTER}++)"
+BEFORE = rf"(?<!{LETTER})(?:{WORD}[^\p{{L}}\p{{M}}]*+){{1,2}}$"
+AFTER = rf"^(?:[^\p{{L}}\p{{M}}]*+{WORD}){{1,2}}"
+INTRODUCER = rf"""(?<!{LETTER}){WORD}\s?[:=]\s?["']?$"""
+CONTEXT = 64  # characters on each side that can hold these words
 FOUND = "identifier"
 
 ROUNDS = 3
-MIN_KNOWN = 3  # instances of a pattern
+MIN_KNOWN = 3  # values of a pattern
 MIN_SHARE = 0.5
 SPAN = "struct<start: int, rank: int, end: int, kind: string, value: string>"
 
@@ -98,40 +111,53 @@ def known_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*parts))
 
 
-def _introduced(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per value that a word and a sign introduce: pattern, instance and position."""
+def _values(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per value: its position, hash and patterns, and whether it is of a known kind."""
     body = F.col(text)
-    spans = F.when(body.rlike("[:=]"), _matches(body, INTRODUCED, FOUND, len(PATTERNS)))
-    rows = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.explode(spans).alias("s"))
-    opening = F.regexp_extract("s.value", INTRODUCER, 0)
-    return rows.select(
-        "key", "text_hash", F.lower(F.regexp_replace(opening, r"\x20", "")).alias("pattern"),
-        F.substr("s.value", F.length(opening) + 1).alias("instance"),
-        (F.col("s.start") + F.length(opening)).alias("start"), F.col("s.end").alias("end")).where("end > start")
-
-
-def _trusted_patterns(values: DataFrame, store: RoundStore) -> DataFrame:
-    """Patterns most of whose instances are known after ``ROUNDS`` rounds, from seeds of the known kinds."""
-    edges = store.save(values.select("pattern", "instance").distinct())
-    whole = F.exists(known_spans(F.col("instance")), lambda s: (s["start"] == 0) & (s["end"] == F.length("instance")))
-    known = edges.select("instance").distinct().where(whole)
-    trusted = None
+    gaps = F.split(body, VALUE, -1)
+    around = F.arrays_zip(
+        _matches(body, VALUE, FOUND, len(PATTERNS)).alias("s"),
+        F.transform(gaps, lambda g: F.right(g, F.lit(CONTEXT))).alias("left"),
+        F.transform(F.slice(gaps, F.lit(2), F.size(gaps)), lambda g: F.left(g, F.lit(CONTEXT))).alias("right"))
+    rows = documents.where(body.rlike("[0-9@]")).select(
+        F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.explode(around).alias("v"))
+    rows = rows.select("key", "text_hash", "v.s.start", "v.s.end", "v.s.value", "v.left", "v.right").where("end > start")
+
+    def pattern(place: str, side: str, form: str) -> Column:
+        words = F.lower(F.regexp_replace(F.regexp_extract(side, form, 0), r"\s+", " "))
+        return F.when(words != "", F.xxhash64(F.lit(place), F.trim(words)))
+
+    whole = F.exists(known_spans(F.col("value")), lambda s: (s["start"] == 0) & (s["end"] == F.length("value")))
+    patterns = F.array(pattern("before", "left", BEFORE), pattern("after", "right", AFTER),
+                       pattern("sign", "left", INTRODUCER))
+    return rows.select("key", "text_hash", "start", "end", "value", F.xxhash64("value").alias("instance"),
+                       F.array_compact(patterns).alias("patterns"), whole.alias("seed"))
+
+
+def _known_values(values: DataFrame) -> DataFrame:
+    """Hashes of the values that are known after ``ROUNDS`` rounds, the seeds included."""
+    graph, store = (RoundStore(values.sparkSession, name, keep) for name, keep in (("patterns", None), ("trust", 2)))
+    edges = graph.save(values.select(F.explode("patterns").alias("pattern"), "instance", "seed").distinct())
+    judged = edges.groupBy("pattern").count().where(F.col("count") >= MIN_KNOWN)
+    edges = graph.save(edges.join(judged, "pattern", "left_semi"))
+    known = edges.where("seed").select("instance").distinct()
     for _ in range(ROUNDS):
         score = edges.join(known.withColumn("known", F.lit(1)), "instance", "left").groupBy("pattern").agg(
             F.count("known").alias("known"), F.count("*").alias("all"))
         trusted = store.save(score.where((F.col("known") >= MIN_KNOWN) & (F.col("known") >= MIN_SHARE * F.col("all")))
                              .select("pattern"))
-        known = known.union(edges.join(trusted, "pattern", "left_semi").select("instance")).distinct()
-    return trusted
+        score = edges.join(trusted.withColumn("trusted", F.lit(1)), "pattern", "left").groupBy("instance").agg(
+            F.max("seed").alias("seed"), F.count("trusted").alias("trusted"), F.count("*").alias("all"))
+        known = store.save(score.where(F.col("seed") | (F.col("trusted") >= MIN_SHARE * F.col("all")))
+                           .select("instance"))
+    return known
 
 
 def contextual_spans(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, text_hash, found)``: the spans that trusted patterns introduce, for texts that have any."""
-    values = _introduced(documents, key, text)
-    trusted = _trusted_patterns(values, RoundStore(documents.sparkSession, "patterns", keep=ROUNDS + 1))
-    span = F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", F.lit(FOUND).alias("kind"),
-                    F.col("instance").alias("value")).cast(SPAN)
-    return (values.where(F.col("instance").rlike("[0-9]")).join(trusted, "pattern", "left_semi")
+    """``(key, text_hash, found)``: the values known by their context, for texts that have any."""
+    values = _values(documents, key, text)
+    span = F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", F.lit(FOUND).alias("kind"), "value").cast(SPAN)
+    return (values.where(~F.col("seed")).join(_known_values(values), "instance", "left_semi")
             .groupBy("key", "text_hash").agg(F.collect_set(span).alias("found")))
 
 

@@ -204,6 +204,15 @@ def test_personal_data(spark, odd_texts):
     assert clean[len(texts) - 2] == "contact: <identifier> now" and clean[2] is None
 
 
+def test_identifiers_in_prose(spark):
+    seeds = ["a@b.com", "+1 (222) 333-4444", "1.2.3.4", "4111 1111 1111 1111"]
+    texts = [*[f"You can always reach me at {s} until noon." for s in seeds], "Please reach me at QX-7781, thanks.",
+             "Ask for QX-7781 there.", *[f"We sold {n} chairs in May." for n in range(20, 30)], "reach me at 25 then"]
+    rows = personal_data.find_personal_data(table(spark, texts)).orderBy("doc_id").collect()
+    found = [[s["value"] for s in r["spans"] if s["kind"] == "identifier"] for r in rows]
+    assert found == [[]] * 4 + [["QX-7781"]] * 2 + [[]] * 11
+
+
 @pytest.mark.parametrize("run", [
     quality.quality_measures, fingerprints.compare_with_edited, near_duplicates.near_duplicate_groups,
     personal_data.find_personal_data], ids=lambda run: run.__name__)

@@ -6,7 +6,7 @@ word with a digit. The two words before a value, the two words after it, and a w
 introduces it with a colon or an equals sign are its patterns. Patterns and values of all
 texts form a graph. In each round a pattern is scored by the share of its values that are
 known, and a value by the share of its patterns that are trusted; what passes raises the
-scores of its neighbours. Patterns with too few values to be judged do not count. A value
+scores of its neighbours, until nothing changes. Patterns with too few values to be judged do not count. A value
 that becomes known is personal data wherever it stands.
 
 Positions are in code points, with the end excluded. A null or empty text has no spans.
@@ -50,7 +50,6 @@ INTRODUCER = rf"""(?<!{LETTER}){WORD}\s?[:=]\s?["']?$"""
 CONTEXT = 64  # characters on each side that can hold these words
 FOUND = "identifier"
 
-ROUNDS = 3
 MIN_KNOWN = 3  # values of a pattern
 MIN_SHARE = 0.5
 SPAN = "struct<start: int, rank: int, end: int, kind: string, value: string>"
@@ -135,22 +134,26 @@ def _values(documents: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _known_values(values: DataFrame) -> DataFrame:
-    """Hashes of the values that are known after ``ROUNDS`` rounds, the seeds included."""
+    """Hashes of the values that are known when a round adds no trusted pattern, the seeds included."""
     graph, store = (RoundStore(values.sparkSession, name, keep) for name, keep in (("patterns", None), ("trust", 2)))
     edges = graph.save(values.select(F.explode("patterns").alias("pattern"), "instance", "seed").distinct())
     judged = edges.groupBy("pattern").count().where(F.col("count") >= MIN_KNOWN)
     edges = graph.save(edges.join(judged, "pattern", "left_semi"))
     known = edges.where("seed").select("instance").distinct()
-    for _ in range(ROUNDS):
+    before = 0
+    while True:
         score = edges.join(known.withColumn("known", F.lit(1)), "instance", "left").groupBy("pattern").agg(
             F.count("known").alias("known"), F.count("*").alias("all"))
         trusted = store.save(score.where((F.col("known") >= MIN_KNOWN) & (F.col("known") >= MIN_SHARE * F.col("all")))
                              .select("pattern"))
+        count = trusted.count()
+        if count == before:
+            return known
+        before = count
         score = edges.join(trusted.withColumn("trusted", F.lit(1)), "pattern", "left").groupBy("instance").agg(
             F.max("seed").alias("seed"), F.count("trusted").alias("trusted"), F.count("*").alias("all"))
         known = store.save(score.where(F.col("seed") | (F.col("trusted") >= MIN_SHARE * F.col("all")))
                            .select("instance"))
-    return known
 
 
 def contextual_spans(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -213,6 +213,15 @@ def test_identifiers_in_prose(spark):
     assert found == [[]] * 4 + [["QX-7781"]] * 2 + [[]] * 11
 
 
+def test_identifiers_at_the_end_of_a_long_chain(spark):
+    names = ["mail", "login", "account", "member", "client", "badge", "locker"]
+    texts = [f"mail: a{i}@b.com" for i in range(3)]
+    for step, (name, following) in enumerate(zip(names, names[1:])):
+        texts += [f"{place}: X{step}-{i}" for i in range(3) for place in (name, following)]
+    rows = personal_data.find_personal_data(table(spark, texts)).collect()
+    assert all(r["spans"] for r in rows)
+
+
 @pytest.mark.parametrize("run", [
     quality.quality_measures, fingerprints.compare_with_edited, near_duplicates.near_duplicate_groups,
     personal_data.find_personal_data], ids=lambda run: run.__name__)

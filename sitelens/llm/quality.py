@@ -3,7 +3,9 @@
 Repetitive text compresses far better than prose, and random characters hardly compress.
 Each document is compressed with Zstandard, once as a whole and once in chunks of a fixed
 size. A ratio (compressed to plain bytes) outside the band for its length rejects the
-document; the chunks find a damaged part that the rest of a long document would hide.
+document; the chunks find a damaged part that the rest of a long document would hide. Prose
+goes on compressing better with length, so a text beyond the last band is judged by the ratio
+of equal pieces within it, and as a whole only against these pieces.
 
 Plain word counts go along with the verdict. Null and empty texts have no words and are
 rejected. Every row is judged on its own text alone, so repeated rows and ties all get the
@@ -36,6 +38,9 @@ BANDS = (
     (32768, 0.390, 0.54),
     (65536, 0.378, 0.54),
 )
+# The least ratio of a long text as a share of that of its pieces. Clean texts of up to 4 MB have
+# 0.85 or more; what is missing is text that repeats an earlier piece.
+MIN_OF_PIECES = 0.75
 MAX_BAD_CHUNKS = 0.25
 MIN_WORDS = 50
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"[#*$%&|<>]", np.uint8)[1:-1])
@@ -50,20 +55,27 @@ def limits(n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.interp(x, np.log(at), low), np.interp(x, np.log(at), high)
 
 
-def _ratios(t: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The ratio of each whole text, and the share of its full chunks that are outside their band."""
+def _ratios(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ratio of each whole text, whether it is in its band, and the share of full chunks outside theirs."""
     squeeze = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False).compress
     low, high = (float(x) for x in limits(np.array(CHUNK_BYTES)))
     ratio, bad = np.ones(len(t)), np.zeros(len(t))
+    pieces = np.maximum(1, -(-np.diff(t.offsets) // BANDS[-1][0]))
+    inside = np.ones(len(t))
     for i in range(len(t)):
         text = t.text(i)
         if text:
-            ratio[i] = len(squeeze(text)) / len(text)
+            inside[i] = ratio[i] = len(squeeze(text)) / len(text)
+        if pieces[i] > 1:
+            cuts = np.linspace(0, len(text), pieces[i] + 1).astype(int)
+            inside[i] = sum(len(squeeze(text[a:b])) for a, b in zip(cuts, cuts[1:])) / len(text)
         full = len(text) // CHUNK_BYTES
         if full > 1:
             sizes = [len(squeeze(text[k * CHUNK_BYTES:(k + 1) * CHUNK_BYTES])) / CHUNK_BYTES for k in range(full)]
             bad[i] = sum(not low <= x <= high for x in sizes) / full
-    return ratio, bad
+    lowest, highest = limits(np.diff(t.offsets) / pieces)
+    fits = (inside >= lowest) & (inside <= highest) & (ratio >= MIN_OF_PIECES * inside)
+    return ratio, fits, bad
 
 
 def measure(t: Texts) -> dict[str, np.ndarray]:
@@ -89,8 +101,7 @@ def measure(t: Texts) -> dict[str, np.ndarray]:
     doc = np.searchsorted(t.offsets, start, "right") - 1
     _, again = repeated(doc, spans_hash(t.data, start, end))
 
-    ratio, bad = _ratios(t)
-    low, high = limits(np.diff(t.offsets))
+    ratio, fits, bad = _ratios(t)
     repeats = np.bincount(w.doc[covered], minlength=n)
     failed = (count < MIN_WORDS) | (100 * repeats > 50 * count)
     return {
@@ -102,7 +113,7 @@ def measure(t: Texts) -> dict[str, np.ndarray]:
         "ratio": ratio,
         "bad_chunks": bad,
         "base_failed": failed,
-        "kept": ~failed & (ratio >= low) & (ratio <= high) & (bad <= MAX_BAD_CHUNKS),
+        "kept": ~failed & fits & (bad <= MAX_BAD_CHUNKS),
     }
 
 

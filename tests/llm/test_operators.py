@@ -11,12 +11,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from sitelens.llm import byte_tokens, dialogues, fingerprints, language, near_duplicates, packing, personal_data
-from sitelens.llm import quality, toxicity, urls
+from sitelens.llm import quality, toxicity, urls, words
 from sitelens.llm.vocabulary import BYTE_PATTERN, read_ranks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,6 +62,18 @@ def test_quality_rejects_repetition_and_noise(spark):
     assert quality.keep_quality(docs).columns == docs.columns
 
 
+def test_quality_keeps_long_clean_texts():
+    rng = np.random.default_rng(5)
+    share = 1 / (np.arange(8000) + 20)
+    parts = np.array(["".join(rng.choice(list("etaoinshrdlu"), rng.integers(2, 9))) for _ in range(len(share))])
+    chosen = rng.choice(parts, 400_000, p=share / share.sum())
+    clean = " ".join(chosen)
+    copied = " ".join(chosen[:50_000]) * 10
+    found = quality.measure(next(words.texts(pa.array([clean, copied]), 1 << 30)))
+    assert len(clean) > 2_000_000 and found["ratio"][0] < quality.BANDS[-1][1]
+    assert found["kept"].tolist() == [True, False]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     toxic = [i % 4 == 0 for i in range(400)]

@@ -56,9 +56,8 @@ def limits(n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ratios(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ratio of each whole text, whether it is in its band, and the share of full chunks outside theirs."""
+    """The ratio of each whole text, whether it is in its band, and the share of it in chunks outside theirs."""
     squeeze = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False).compress
-    low, high = (float(x) for x in limits(np.array(CHUNK_BYTES)))
     ratio, bad = np.ones(len(t)), np.zeros(len(t))
     pieces = np.maximum(1, -(-np.diff(t.offsets) // BANDS[-1][0]))
     inside = np.ones(len(t))
@@ -69,10 +68,13 @@ def _ratios(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if pieces[i] > 1:
             cuts = np.linspace(0, len(text), pieces[i] + 1).astype(int)
             inside[i] = sum(len(squeeze(text[a:b])) for a, b in zip(cuts, cuts[1:])) / len(text)
-        full = len(text) // CHUNK_BYTES
-        if full > 1:
-            sizes = [len(squeeze(text[k * CHUNK_BYTES:(k + 1) * CHUNK_BYTES])) / CHUNK_BYTES for k in range(full)]
-            bad[i] = sum(not low <= x <= high for x in sizes) / full
+        if text:
+            starts = np.arange(0, len(text), CHUNK_BYTES)
+            sizes = np.minimum(CHUNK_BYTES, len(text) - starts)
+            low, high = limits(sizes)
+            packed = np.array([len(squeeze(text[k:k + CHUNK_BYTES])) for k in starts]) if len(starts) > 1 else (
+                ratio[i] * sizes)
+            bad[i] = sizes[(packed < low * sizes) | (packed > high * sizes)].sum() / len(text)
     lowest, highest = limits(np.diff(t.offsets) / pieces)
     fits = (inside >= lowest) & (inside <= highest) & (ratio >= MIN_OF_PIECES * inside)
     return ratio, fits, bad

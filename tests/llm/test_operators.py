@@ -74,6 +74,14 @@ def test_quality_keeps_long_clean_texts():
     assert found["kept"].tolist() == [True, False]
 
 
+def test_quality_sees_damage_in_the_last_chunk():
+    rng = np.random.default_rng(6)
+    clean = " ".join("".join(rng.choice(list("etaoinshrdlu"), rng.integers(2, 9))) for _ in range(2000))[:4096]
+    damaged = clean + "".join(map(chr, rng.integers(33, 127, 2500)))
+    found = quality.measure(next(words.texts(pa.array([clean, damaged]))))
+    assert found["bad_chunks"][0] == 0 and found["bad_chunks"][1] == 2500 / 6596
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     toxic = [i % 4 == 0 for i in range(400)]

@@ -3,8 +3,9 @@
 A text is a vector of its three-byte sequences, folded into a fixed number of places, with
 TF-IDF weights and length one. Spherical k-means on a bounded sample gives each language a
 few centroids, so that its different kinds of text need not share one. A text gets the
-language of the centroid with the largest cosine. It is rejected when that cosine is far
-below those of the sampled texts of about its length.
+language of the centroid with the largest cosine. It is rejected when that cosine is below
+nearly all those of sampled texts of the same language and about the same length, each held
+against centroids that were made without it.
 
 A null text, or one without any letter, has the language ``und``, the score 0 and is
 rejected. Ties go to the language that sorts first. Repeated rows get equal answers. Only
@@ -30,8 +31,12 @@ CENTROIDS = 3
 ROUNDS = 12
 # Text lengths in bytes at which a new rejection limit begins.
 LENGTH_BANDS = np.array([0, 40, 120, 400, 1500])
-# A text is rejected below this share of the lowest cosine in the sample of its length band.
-REJECT_BELOW = 0.6
+# A text is rejected below this share of the cosine that all but a few sampled texts reach.
+REJECT_BELOW = 0.8
+FEW = 0.005
+MIN_OWN = 20  # texts of a language in a length band; with fewer, those of all languages count
+MIN_ALL = 5  # with fewer of these, the limit comes from the next band
+SHORTER = 0.5  # of the limit of a band for the one before it: shorter texts have lower cosines
 
 FOLD = np.where(LETTER | (np.arange(256) >= 0x80), np.arange(256), 0x20).astype(np.uint32)
 FOLD[ord("A"):ord("Z") + 1] += 0x20
@@ -43,7 +48,7 @@ class LanguageModel:
     weights: np.ndarray  # of each place, from document frequencies
     centroids: np.ndarray
     owner: np.ndarray  # the language of each centroid
-    lowest: np.ndarray  # cosine below which a text is rejected, by length band
+    lowest: np.ndarray  # cosine below which a text is rejected, by language and length band
 
 
 def frequencies(t: Texts) -> np.ndarray:
@@ -77,6 +82,29 @@ def _cluster(x: np.ndarray, k: int) -> np.ndarray:
     return centres
 
 
+def _limits(x: np.ndarray, labels: np.ndarray, band: np.ndarray, languages: int) -> np.ndarray:
+    """The lowest accepted cosine for each language and length band."""
+    near = np.zeros(len(x))
+    for name in range(languages):
+        own = np.flatnonzero(labels == name)
+        for half in (0, 1):
+            judged, others = own[half::2], own[1 - half::2]
+            if len(judged):
+                near[judged] = (x[judged] @ _cluster(x[others if len(others) else own], CENTROIDS).T).max(axis=1)
+    limit = np.full((languages, len(LENGTH_BANDS)), np.nan)
+    for name, b in np.ndindex(*limit.shape):
+        own, every = near[(labels == name) & (band == b)], near[band == b]
+        if len(own) >= MIN_OWN or len(every) >= MIN_ALL:
+            limit[name, b] = REJECT_BELOW * np.quantile(own if len(own) >= MIN_OWN else every, FEW, method="higher")
+    if np.isnan(limit).all():
+        limit[:, band.max()] = REJECT_BELOW * near.min()
+    for b in range(1, len(LENGTH_BANDS)):
+        limit[:, b] = np.where(np.isnan(limit[:, b]), limit[:, b - 1], limit[:, b])
+    for b in reversed(range(len(LENGTH_BANDS) - 1)):
+        limit[:, b] = np.where(np.isnan(limit[:, b]), SHORTER * limit[:, b + 1], limit[:, b])
+    return limit
+
+
 def fit_languages(documents: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
                   per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Centroids from at most ``per_language`` documents for each language that ``documents`` names."""
@@ -91,7 +119,8 @@ def fit_languages(documents: DataFrame, key: str = "doc_id", text: str = "text",
     rows = sample.mapInArrow(vectors, "lang string, size long, row binary").toArrow().sort_by(
         [("lang", "ascending"), ("size", "ascending"), ("row", "ascending")])
     if not len(rows):
-        return LanguageModel([], np.ones(PLACES), np.zeros((0, PLACES)), np.zeros(0, int), np.zeros(len(LENGTH_BANDS)))
+        return LanguageModel([], np.ones(PLACES), np.zeros((0, PLACES)), np.zeros(0, int),
+                             np.zeros((1, len(LENGTH_BANDS))))
     raw = np.frombuffer(b"".join(rows["row"].to_pylist()), np.float16).reshape(-1, PLACES).astype(np.float32)
     weights = (np.log((1 + len(raw)) / (1 + (raw > 0).sum(axis=0))) + 1).astype(np.float32)
     x = _unit(raw * weights)
@@ -100,10 +129,8 @@ def fit_languages(documents: DataFrame, key: str = "doc_id", text: str = "text",
     parts = [_cluster(x[labels == name], CENTROIDS) for name in names]
     owner = np.repeat(np.arange(len(names)), [len(p) for p in parts])
     centroids = np.vstack(parts).astype(np.float32)
-    best = np.array([(x[i] @ centroids[owner == names.index(label)].T).max() for i, label in enumerate(labels)])
     band = np.searchsorted(LENGTH_BANDS, rows["size"].to_numpy(), "right") - 1
-    lowest = np.array([best[band == b].min() if (band == b).any() else 0 for b in range(len(LENGTH_BANDS))])
-    return LanguageModel(names, weights, centroids, owner, np.minimum.accumulate((lowest * REJECT_BELOW)[::-1])[::-1])
+    return LanguageModel(names, weights, centroids, owner, _limits(x, np.searchsorted(names, labels), band, len(names)))
 
 
 def _has_letter(t: Texts) -> np.ndarray:
@@ -125,7 +152,7 @@ def classify(t: Texts, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np
             language[a:b], score[a:b] = model.owner[best], near[np.arange(b - a), best]
     letters = _has_letter(t)
     language[~letters], score[~letters] = -1, 0
-    limit = model.lowest[np.searchsorted(LENGTH_BANDS, np.diff(t.offsets), "right") - 1]
+    limit = model.lowest[language, np.searchsorted(LENGTH_BANDS, np.diff(t.offsets), "right") - 1]
     return language, np.clip(score, 0, 1), (language >= 0) & (score >= limit)
 
 

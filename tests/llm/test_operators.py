@@ -160,6 +160,18 @@ def test_languages(spark):
     assert language.keep_known_languages(docs, model).count() == len(rows)
 
 
+def test_unlearned_language_is_rejected(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, lang, 40), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
+    damaged = (120, "zq xw " * 40, "aa")
+    docs = spark.createDataFrame([*rows, damaged], "doc_id long, text string, lang string")
+    model = language.fit_languages(docs)
+    other = [" ".join("".join(rng.choices("pol vyk dja fo gwe".split(), k=3)) for _ in range(n)) for n in (5, 30, 600)]
+    near = [prose(rng, "aa", n) for n in (5, 30, 600)]
+    found = language.predict_languages(table(spark, other + near), model).orderBy("doc_id").collect()
+    assert [r["accepted"] for r in found] == [False] * 3 + [True] * 3
+
+
 def test_fingerprints(spark, odd_texts):
     rows = fingerprints.compare_with_edited(table(spark, odd_texts)).orderBy("doc_id").collect()
     texts = [t or "" for t in odd_texts]

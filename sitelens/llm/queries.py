@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm import byte_tokens, dialogues, fingerprints, language, near_duplicates, packing, personal_data
-from sitelens.llm import quality, toxicity, urls
+from sitelens.llm import quality, ranked_search, sharding, toxicity, urls
 from sitelens.sources.tables import read_table
 
 URL_RULES = """
@@ -98,3 +98,17 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _count(kind: str) -> Column:
     return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard and place of every document, with equally many documents in each of 16 shards."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    sized = read_table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.assign_shards(sized, 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

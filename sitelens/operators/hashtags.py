@@ -89,3 +89,16 @@ def heavy_hitters(tags: DataFrame, support: float = 0.001, error: float = 0.0005
     return (sketches.select(total.alias("total"), "top").select("total", F.inline("top"))
             .where(F.col("count") >= support * F.col("total"))
             .select(F.col("item").alias("tag"), F.col("count").alias("est_count")))
+
+
+def tag_pairs(posts: DataFrame) -> DataFrame:
+    """``(tag_a, tag_b, posts)``: how many posts carry both tags in one text, ``tag_a`` being the smaller.
+
+    A post that is stored again counts once, also if its copies differ; tags of different copies are
+    not combined.
+    """
+    tags = F.array_sort(F.array_distinct(F.filter(split_keep_empty(F.col("text"), " "), lambda w: w.startswith("#"))))
+    carried = posts.select("post_id", tags.alias("tags")).where(F.size("tags") > 1)
+    first = carried.select("post_id", "tags", F.posexplode("tags").alias("at", "tag_a"))
+    pairs = first.select("post_id", "tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))
+    return pairs.distinct().groupBy("tag_a", "tag_b").agg(F.count("*").alias("posts"))

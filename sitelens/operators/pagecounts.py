@@ -8,7 +8,7 @@ the first line that breaks the format instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.fields import DUMP_NULL, int32_field, nth_field, split_keep_empty
@@ -152,3 +152,29 @@ def ranked_page_totals(totals: DataFrame) -> DataFrame:
     Positions come from a distributed range sort, not a single-partition window."""
     order = [F.col("views").desc_nulls_last(), F.col("page_name").asc_nulls_last()]
     return with_position(totals, order, "position").select("position", "page_name", "views")
+
+
+def trending_pages(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``(project_code, day, rank, page_name, views, previous_views, gain)``: per project and day the ``k`` pages
+    whose views grew most since the calendar day before, by gain, then by name.
+
+    A numbered line that is stored twice counts once. Lines without a project, page, count or date are
+    left out. A page's views also go to the next day as its previous ones, so one grouping compares both days.
+    Days that follow a day without any line of the project are left out.
+    """
+    dt, project, page, views, _ = parse_fields(F.col("line"))
+    day = F.when(dt.rlike(r"\A[0-9]{8}-"), F.try_to_timestamp(F.substring(dt, 1, 8), F.lit("yyyyMMdd"))).cast("date")
+    number = F.coalesce("line_no", -1 - F.monotonically_increasing_id())
+    used = (lines.select("file_name", number.alias("line_no"), project, page, views, day.alias("day")).dropna()
+            .dropDuplicates(["file_name", "line_no"]))
+    totals = used.groupBy("project_code", "page_name", "day").agg(F.sum(F.col("page_views").cast("long")).alias("total"))
+    days = F.array(F.struct("day", F.col("total").alias("views"), F.lit(0).cast("long").alias("previous")),
+                   F.struct(F.date_add("day", 1).alias("day"), F.lit(None).cast("long").alias("views"), F.col("total").alias("previous")))
+    compared = (totals.select("project_code", "page_name", F.inline(days)).groupBy("project_code", "day", "page_name")
+                .agg(F.sum("views").alias("views"), F.sum("previous").alias("previous_views"))
+                .withColumn("gain", F.col("views") - F.col("previous_views")).where(F.col("gain") > 0))
+    followed = totals.select("project_code", F.date_add("day", 1).alias("day")).distinct()
+    order = Window.partitionBy("project_code", "day").orderBy(F.desc("gain"), "page_name")
+    return (compared.join(followed, ["project_code", "day"], "left_semi").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k)
+            .select("project_code", "day", "rank", "page_name", "views", "previous_views", "gain"))

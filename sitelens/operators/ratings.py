@@ -92,6 +92,15 @@ def personal_ratings(answers: DataFrame, user_id: int = 0, keep_unseen: bool = F
     return latest.select(F.lit(user_id).cast("bigint").alias("user_id"), "item_id", "rating")
 
 
+def accept_personal(ratings: DataFrame, personal: DataFrame, user_id: int = 0, report=print) -> DataFrame:
+    """``personal``, or none of it if ``ratings`` already hold this user id, as the answers would then mix with
+    those of somebody else. What is refused is reported."""
+    if ratings.where(F.col("user_id") == user_id).isEmpty():
+        return personal
+    report(f"Refused {personal.count()} personal ratings: user {user_id} already has ratings.")
+    return personal.limit(0)
+
+
 def split_of(ts) -> F.Column:
     """Split by the last digit of the timestamp: 0-5 training, 6-7 test, 8-9 validation."""
     digit = F.pmod(ts, F.lit(10))
@@ -145,3 +154,16 @@ def set_difference_rmse(values: DataFrame, predicted: DataFrame) -> DataFrame:
     remaining = values.select("rating").join(predicted_set, "rating", "left_anti")
     return remaining.agg(F.count(F.lit(1)).alias("n_remaining"),
                          F.sqrt(F.avg(F.pow(F.col("rating"), 2))).alias("value"))
+
+
+def top_per_genre(ratings: DataFrame, movies: DataFrame, min_ratings: int = 50, k: int = 10) -> DataFrame:
+    """``(genre, rank, item_id, title, num_ratings, mean_rating)``: the ``k`` best-rated movies of each genre with at
+    least ``min_ratings`` ratings, by mean, then number of ratings, then id. Missing ratings don't count."""
+    rated = ratings.where(F.col("rating").isNotNull() & ~F.isnan("rating"))
+    means = (rated.groupBy("item_id").agg(F.count("*").alias("num_ratings"), F.avg("rating").alias("mean_rating"))
+             .where(F.col("num_ratings") >= min_ratings))
+    genres = F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("genre")
+    placed = movies.join(means, "item_id").select("item_id", "title", "num_ratings", "mean_rating", genres)
+    order = Window.partitionBy("genre").orderBy(F.desc("mean_rating"), F.desc("num_ratings"), "item_id")
+    return (placed.where(~F.col("genre").isin("", "(no genres listed)")).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select("genre", "rank", "item_id", "title", "num_ratings", "mean_rating"))

@@ -46,3 +46,8 @@ def hashtag_window_rarest10(spark: SparkSession, base_dir: str, k: int = 10) ->
 def approx_hashtag_heavy_hitters(spark: SparkSession, base_dir: str, support: float = 0.001,
                                  error: float = 0.0005) -> DataFrame:
     return ht.heavy_hitters(ht.tags_only(_posts(spark, base_dir)), support=support, error=error)
+
+
+def hashtag_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which tags are used together, and in how many posts."""
+    return ht.tag_pairs(_posts(spark, base_dir))

@@ -47,3 +47,11 @@ SELECT post_id, timezone('UTC', created_at) AS created_at, timezone('UTC', recei
        author_id, lang, text
 FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1
 """
+
+HASHTAG_PAIRS_SQL = """
+WITH t AS (SELECT DISTINCT post_id, list_distinct(list_filter(string_split(text, ' '), lambda w: starts_with(w, '#'))) AS tags
+           FROM posts WHERE text IS NOT NULL),
+a AS (SELECT post_id, tags, unnest(tags) AS tag_a FROM t),
+b AS (SELECT post_id, tag_a, unnest(tags) AS tag_b FROM a)
+SELECT tag_a, tag_b, count(DISTINCT post_id) AS posts FROM b WHERE tag_a < tag_b GROUP BY tag_a, tag_b
+"""

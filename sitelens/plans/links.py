@@ -7,9 +7,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.functions.titles import title_id
 from sitelens.operators import components as cc
 from sitelens.operators import links as lk
 from sitelens.operators import pagerank as pr
+from sitelens.operators import redirects as rd
+from sitelens.operators.distances import distances
 from sitelens.session import scratch_path
 from sitelens.sources.dumps import read_dump_lines, read_shard_lines
 from sitelens.sources.sinks import format_pair, write_text_lines
@@ -102,6 +105,19 @@ def missing_link_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     return lk.missing_targets(parsed, vertices)
 
 
+def link_distances(spark: SparkSession, base_dir: str, start: str = "Berkeley") -> DataFrame:
+    """Fewest clicks from the article ``start`` to every article that links lead to."""
+    vertices, edges = link_graph(_articles(spark, base_dir))
+    first = vertices.where(F.col("id") == title_id(F.lit(start)))
+    return distances(first, edges).join(vertices, "id").select("id", "title", F.col("steps").alias("clicks"))
+
+
+def resolved_article_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ranking with redirects followed, over the articles table, with its text in the scratch folder."""
+    return resolved_article_ranking_job(spark, table_path(base_dir, "articles"), scratch_path(spark, "resolved-ranking"),
+                                        fmt="parquet")
+
+
 def link_rankings(spark: SparkSession, base_dir: str, glob: str = DEFAULT_GLOB, term: str = DEFAULT_TOPIC,
                   iterations: int = 5) -> DataFrame:
     """The link job over the articles table, with its text output in the scratch folder."""
@@ -141,3 +157,24 @@ def article_links_job(spark: SparkSession, input_path: str, output_path: str, gl
         write_text_lines(rendered, output_path + suffix, sort_by=[F.col("rank").desc(), F.col("title")])
     return (everything.select(F.lit("all").alias("graph"), "id", "title", "rank")
             .unionByName(topical.select(F.lit(term).alias("graph"), "id", "title", "rank")))
+
+
+def resolved_article_ranking_job(spark: SparkSession, input_path: str, output_path: str, iterations: int = 5,
+                                 fmt: str = "text") -> DataFrame:
+    """Rank articles by PageRank over links that are resolved: redirects followed, labels and sections cut off,
+    names compared in lower case without spaces and underscores.
+
+    Writes ``(rank,title)`` lines of every article, rank descending, to a new folder and returns
+    ``key, title, rank``.
+    """
+    rows = rd.named_rows(read_dump_lines(spark, input_path, fmt=fmt, file_col="shard")).persist()
+    articles, redirects = rd.articles_and_redirects(rows)
+    articles = articles.persist()
+    edges = rd.resolved_links(rows, articles, rd.follow_redirects(redirects, articles))
+    ranks = pr.static_pagerank(articles.select(F.col("key").alias("id")), edges, iterations=iterations)
+    ranked = articles.join(ranks.withColumnRenamed("id", "key"), "key").select("key", "title", "rank").persist()
+    lines = ranked.select("rank", "title", format_pair(F.col("rank"), F.col("title")).alias("value"))
+    write_text_lines(lines, output_path, sort_by=[F.col("rank").desc(), F.col("title")])
+    rows.unpersist()
+    articles.unpersist()
+    return ranked

@@ -74,3 +74,36 @@ adj AS (SELECT src AS x, dst AS y FROM edges UNION SELECT dst, src FROM edges),
 reach(x, y) AS (SELECT id, id FROM v UNION SELECT reach.x, adj.y FROM reach JOIN adj ON reach.y = adj.x)
 SELECT x AS id, min(y) AS component FROM reach GROUP BY x
 """
+
+LINK_DISTANCES_SQL = "WITH RECURSIVE " + _ARTICLES + f""",
+e AS (SELECT DISTINCT src, dst FROM edges),
+walk AS (SELECT id, 0 AS clicks FROM v WHERE id = {_hash("'Berkeley'")}
+         UNION SELECT e.dst, walk.clicks + 1 FROM walk JOIN e ON e.src = walk.id WHERE walk.clicks < 25)
+SELECT v.id, v.title, min(clicks) AS clicks FROM walk JOIN v USING (id) GROUP BY ALL
+"""
+
+_KEY = "replace(replace(lower({name}), '_', ''), ' ', '')"
+_LINK_KEY = _KEY.format(name="regexp_extract(replace(replace({link}, '[[', ''), ']]', ''), '^[^|#]*')")
+
+# Redirects are followed for at most 50 steps.
+RESOLVED_ARTICLE_RANKING_SQL = f"""
+WITH RECURSIVE s AS (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM articles),
+named AS (SELECT trim(f[1], {_CONTROL}) AS name, trim(f[2], {_CONTROL}) AS body FROM s WHERE len(f) >= 2),
+r AS (SELECT {_KEY.format(name='name')} AS key, name, body, lower(left(body, 9)) = '#redirect' AS redirect FROM named),
+keys AS (
+  SELECT key, min(name) FILTER (WHERE NOT redirect) AS title,
+         min(nullif({_LINK_KEY.format(link="regexp_extract(body, '\\[\\[.+?\\]\\]')")}, '')) FILTER (WHERE redirect) AS target
+  FROM r WHERE key <> '' GROUP BY key),
+chain AS (SELECT key, target, 1 AS steps FROM keys WHERE title IS NULL
+          UNION SELECT chain.key, keys.target, steps + 1 FROM chain JOIN keys ON keys.key = chain.target
+          WHERE keys.title IS NULL AND steps < 50),
+ends AS (SELECT key, key AS article FROM keys WHERE title IS NOT NULL
+         UNION SELECT chain.key, chain.target FROM chain JOIN keys ON keys.key = chain.target WHERE keys.title IS NOT NULL),
+links AS (SELECT key AS src, unnest(regexp_extract_all(body, '\\[\\[.+?\\]\\]')) AS link FROM r WHERE key <> '' AND NOT redirect),
+e AS (SELECT src, article AS dst FROM links JOIN ends ON ends.key = {_LINK_KEY.format(link='link')}),
+m AS (SELECT src, dst, count(*) / sum(count(*)) OVER (PARTITION BY src) AS share FROM e GROUP BY src, dst),
+r0 AS (SELECT key, title, 0.15 AS rank FROM keys WHERE title IS NOT NULL),
+""" + ",\n".join(f"""r{i} AS (SELECT g.key, g.title, 0.15 + 0.85 * coalesce(sum(p.rank * m.share), 0) AS rank
+  FROM r0 g LEFT JOIN m ON m.dst = g.key LEFT JOIN r{i - 1} p ON p.key = m.src GROUP BY g.key, g.title)""" for i in range(1, 6)) + """
+SELECT key, title, rank FROM r5
+"""

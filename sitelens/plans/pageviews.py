@@ -68,6 +68,11 @@ def ranked_english_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return pc.ranked_page_totals(english_page_totals(spark, base_dir))
 
 
+def trending_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trending-pages job over the page-count table, with its output in the scratch folder."""
+    return trending_pages_job(spark, table_path(base_dir, "pagecounts"), scratch_path(spark, "trending-pages"), fmt="parquet")
+
+
 def approx_distinct_pages_per_project(spark: SparkSession, base_dir: str) -> DataFrame:
     return pc.approx_distinct_pages(_lines(spark, base_dir))
 
@@ -179,3 +184,11 @@ def shard_preview_job(spark: SparkSession, input_path: str, file_name: str, n: i
         return first.select(F.row_number().over(Window.orderBy("line_no")).cast("bigint").alias("line_no"), "line")
     lines = read_dump_lines(spark, input_path, fmt="parquet", glob=file_name)
     return preview_file(lines, file_name, n=n)
+
+
+def trending_pages_job(spark: SparkSession, input_path: str, output_path: str, k: int = 10, fmt: str = "text") -> DataFrame:
+    """For each project and day the ``k`` pages whose views grew most since the day before, written as Parquet
+    to a new folder."""
+    lines = read_dump_lines(spark, input_path, fmt=fmt)
+    pc.trending_pages(lines, k).write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)

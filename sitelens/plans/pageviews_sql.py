@@ -73,3 +73,21 @@ SELECT line_no, min(line) AS line FROM pagecounts
 WHERE file_name = (SELECT min(file_name) FROM pagecounts)
 GROUP BY line_no ORDER BY line_no LIMIT 2
 """
+
+TRENDING_PAGES_SQL = r"""
+WITH s AS (SELECT DISTINCT file_name, line_no, string_split(line, ' ') AS f FROM pagecounts),
+u AS (SELECT f[2] AS project_code, f[3] AS page_name, TRY_CAST(f[4] AS INTEGER) AS n,
+             CAST(try_strptime(left(f[1], 8), '%Y%m%d') AS DATE) AS day
+      FROM s WHERE regexp_matches(f[1], '^[0-9]{8}-') AND regexp_full_match(f[4], '-?[0-9]+')
+        AND f[2] NOT IN ('', '\N') AND f[3] NOT IN ('', '\N')),
+t AS (SELECT project_code, day, page_name, sum(n) AS views FROM u WHERE n IS NOT NULL AND day IS NOT NULL GROUP BY ALL),
+d AS (SELECT DISTINCT project_code, day + 1 AS day FROM t),
+g AS (SELECT t.project_code, t.day, t.page_name, t.views, coalesce(p.views, 0) AS previous_views
+      FROM t SEMI JOIN d USING (project_code, day)
+      LEFT JOIN t p ON p.project_code = t.project_code AND p.page_name = t.page_name AND p.day = t.day - 1),
+r AS (SELECT *, views - previous_views AS gain,
+             row_number() OVER (PARTITION BY project_code, day ORDER BY views - previous_views DESC, page_name) AS rank FROM g)
+SELECT project_code, day, CAST(rank AS INTEGER) AS rank, page_name, CAST(views AS BIGINT) AS views,
+       CAST(previous_views AS BIGINT) AS previous_views, CAST(gain AS BIGINT) AS gain
+FROM r WHERE rank <= 10 AND gain > 0
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from sitelens.operators import factor_model as fm
 from sitelens.operators import ratings as rt
+from sitelens.operators import similarity
 from sitelens.session import scratch_path
-from sitelens.sources.tables import read_table
+from sitelens.sources.tables import read_table, table_path
 
 PERSONAL_USER = 0
 
@@ -64,6 +65,27 @@ def rmse_set_difference(spark: SparkSession, base_dir: str) -> DataFrame:
     return rt.set_difference_rmse(preds, preds)
 
 
+def top_movies_per_genre(spark: SparkSession, base_dir: str, min_ratings: int = 50, k: int = 10) -> DataFrame:
+    return rt.top_per_genre(_ratings(spark, base_dir), _movies(spark, base_dir), min_ratings, k)
+
+
+def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The similar-movies job over the tables of ``base_dir``, with its output in the scratch folder."""
+    return similar_movies_job(spark, table_path(base_dir, "ratings"), table_path(base_dir, "movies"),
+                              scratch_path(spark, "similar-movies"))
+
+
+def similar_movies_job(spark: SparkSession, ratings_path: str, movies_path: str, output_path: str,
+                       liked: float = 4.0, k: int = 10) -> DataFrame:
+    """For every movie the ``k`` movies that the same people like, written as Parquet to a new folder."""
+    likes = similarity.liked_items(spark.read.parquet(ratings_path), liked)
+    titles = spark.read.parquet(movies_path).select(F.col("item_id").alias("similar_item_id"), "title")
+    similar = similarity.similar_items(likes, k).join(titles, "similar_item_id", "left")
+    (similar.select("item_id", "rank", "similar_item_id", "title", "common", "similarity")
+     .write.mode("errorifexists").parquet(output_path))
+    return spark.read.parquet(output_path)
+
+
 # ---------------------------------------------------------------- factor models
 
 class SplitSet:
@@ -123,10 +145,12 @@ def factor_model_test_rmse(spark: SparkSession, base_dir: str, saved: str | None
 
 
 def recommendations_user0(spark: SparkSession, base_dir: str, user_id: int = PERSONAL_USER, k: int = 50,
-                          saved: str | None = None) -> DataFrame:
-    """The best items for one user, by the model kept in ``saved`` or else by one chosen now."""
+                          saved: str | None = None, exclude_rated: bool = False) -> DataFrame:
+    """The best items for one user, by the model kept in ``saved`` or else by one chosen now; with
+    ``exclude_rated`` only items that the user has not rated."""
     sel = fm.load_selection(spark, saved) if saved else select_model(spark, base_dir)[1]
-    recs = fm.recommend_for_user(sel.best_model, user_id, k)
+    rated = rating_splits(spark, base_dir) if exclude_rated else None
+    recs = fm.recommend_for_user(sel.best_model, user_id, k, rated)
     return rt.attach_titles(recs, _movies(spark, base_dir)).select("position", "item_id", "title", "score")
 
 
@@ -154,6 +178,29 @@ def stored_recommendations(spark: SparkSession, path: str, user_id: int) -> Data
             .select("user_id", "rank", "item_id", "score"))
 
 
+def unseen_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job for unseen items over the tables of ``base_dir``, with its table in the scratch folder."""
+    return unseen_recommendations_job(spark, table_path(base_dir, "ratings"), table_path(base_dir, "elicited_ratings"),
+                                      scratch_path(spark, "unseen-recommendations"))
+
+
+def unseen_recommendations_job(spark: SparkSession, ratings_path: str, answers_path: str, output_path: str,
+                               k: int = 10, report=print) -> DataFrame:
+    """Recommend to every user the ``k`` items with the best scores among those they have not rated.
+
+    The questionnaire answers join as user 0, unless the ratings hold such a user; then they are refused and
+    reported. The table is written for lookups by ``stored_recommendations``, which reads one bucket of it.
+    """
+    ratings = spark.read.parquet(ratings_path)
+    personal = rt.accept_personal(ratings, rt.personal_ratings(spark.read.parquet(answers_path), PERSONAL_USER),
+                                  PERSONAL_USER, report)
+    training = rt.rating_splits(ratings, personal).where(F.col("split") == "training").persist()
+    seen = ratings.select("user_id", "item_id").unionByName(personal.select("user_id", "item_id"))
+    write_recommendations(fm.recommend_unseen(fm.fit(training), seen, k), output_path)
+    training.unpersist()
+    return spark.read.parquet(output_path).select("user_id", "rank", "item_id", "score")
+
+
 # ---------------------------------------------------------------- text inputs and the job
 
 RATING_TEXT_SCHEMA = T.StructType([
@@ -186,7 +233,7 @@ def movie_recommendation_job(spark: SparkSession, ratings_path: str, movies_path
     report(f"Got {stats['num_ratings']} ratings from {stats['num_users']} users on {stats['num_items']} movies.")
     for row in rt.rating_candidates(ratings, movies).orderBy("rank").toLocalIterator():
         report(f"Candidate {row['rank']}: {row['item_id']} {row['title']}")
-    personal = rt.personal_ratings(answers, user_id=PERSONAL_USER)
+    personal = rt.accept_personal(ratings, rt.personal_ratings(answers, user_id=PERSONAL_USER), PERSONAL_USER, report)
     s = SplitSet(rt.rating_splits(ratings, personal))
     sizes = {r["split"]: r["num_rows"] for r in rt.split_counts(s.all).collect()}
     report(f"Training: {sizes['training']}, Validation: {sizes['validation']}, Test: {sizes['test']}")

@@ -65,3 +65,26 @@ SELECT count(*) AS n_remaining, sqrt(avg(rating ^ 2)) AS value
 FROM pred v WHERE v.split = 'validation'
   AND v.rating NOT IN (SELECT prediction FROM pred WHERE split = 'validation')
 """
+
+TOP_MOVIES_PER_GENRE_SQL = """
+WITH m AS (SELECT item_id, count(*) AS num_ratings, avg(rating) AS mean_rating FROM ratings
+           WHERE rating IS NOT NULL AND NOT isnan(rating) GROUP BY item_id HAVING count(*) >= 50),
+g AS (SELECT item_id, title, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM movies),
+r AS (SELECT genre, item_id, title, num_ratings, mean_rating, CAST(row_number() OVER (
+        PARTITION BY genre ORDER BY mean_rating DESC, num_ratings DESC, item_id) AS INTEGER) AS rank
+      FROM g JOIN m USING (item_id) WHERE genre NOT IN ('', '(no genres listed)'))
+SELECT genre, rank, item_id, title, num_ratings, mean_rating FROM r WHERE rank <= 10
+"""
+
+SIMILAR_MOVIES_SQL = """
+WITH l AS (SELECT user_id, item_id FROM ratings WHERE rating IS NOT NULL AND NOT isnan(rating)
+           GROUP BY user_id, item_id HAVING arg_max(rating, (ts, rating)) >= 4),
+n AS (SELECT item_id, count(*) AS fans FROM l GROUP BY item_id),
+c AS (SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS common
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+s AS (SELECT c.*, common / (n.fans + o.fans - common) AS similarity
+      FROM c JOIN n USING (item_id) JOIN n o ON o.item_id = similar_item_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, common DESC, similar_item_id) AS INTEGER) AS rank FROM s)
+SELECT r.item_id, rank, similar_item_id, title, common, similarity
+FROM r LEFT JOIN movies m ON m.item_id = similar_item_id WHERE rank <= 10
+"""

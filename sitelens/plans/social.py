@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.operators import circles
 from sitelens.operators import components as cc
 from sitelens.operators import social as sg
 from sitelens.session import scratch_path
@@ -80,6 +81,22 @@ def mean_follower_age(spark: SparkSession, base_dir: str) -> DataFrame:
                     "mean_follower_age"))
 
 
+def triangle_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbours and triangles of every vertex, 0 where there are none."""
+    people, likes = _graph(spark, base_dir)
+    counts = circles.triangle_counts(likes)
+    zero = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("neighbours", "triangles")]
+    return sg.graph_vertices(people, likes).join(counts, "id", "left").select("id", "name", *zero)
+
+
+def follow_suggestions(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each person the ``k`` people most often liked by those they like."""
+    people, likes = _graph(spark, base_dir)
+    names = people.select(F.col("id").alias("suggested_id"), F.col("name").alias("suggested_name"))
+    return (circles.follow_suggestions(likes, k).join(names, "suggested_id", "left")
+            .select("id", "rank", "suggested_id", "suggested_name", "common"))
+
+
 def _adults(spark: SparkSession, base_dir: str, age: int = ADULT_AGE) -> tuple[DataFrame, DataFrame]:
     people, likes = _graph(spark, base_dir)
     return sg.induced_subgraph(people, likes, F.col("age") >= age)

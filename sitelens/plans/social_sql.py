@@ -81,3 +81,25 @@ nv AS (SELECT component, count(*) AS num_vertices FROM comp GROUP BY component),
 ne AS (SELECT c.component, count(*) AS num_edges FROM kept_edges e JOIN comp c ON c.id = e.src GROUP BY c.component)
 SELECT nv.component, num_vertices, coalesce(num_edges, 0) AS num_edges FROM nv LEFT JOIN ne USING (component)
 """
+
+_TIES = """
+WITH t AS (SELECT DISTINCT src AS a, dst AS b FROM likes WHERE src <> dst UNION SELECT dst, src FROM likes WHERE src <> dst)
+"""
+
+TRIANGLE_COUNTS_SQL = _TIES + """,
+n AS (SELECT a AS id, count(*) AS neighbours FROM t GROUP BY a),
+c AS (SELECT x.a AS id, count(*) AS triangles FROM t x JOIN t y ON y.a = x.b JOIN t z ON z.a = x.a AND z.b = y.b
+      WHERE x.b < y.b GROUP BY x.a),
+v AS (SELECT id, name FROM people UNION ALL
+      SELECT id, NULL FROM (SELECT src AS id FROM likes UNION SELECT dst FROM likes) WHERE id NOT IN (SELECT id FROM people))
+SELECT id, name, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles
+FROM v LEFT JOIN n USING (id) LEFT JOIN c USING (id)
+"""
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM likes),
+c AS (SELECT x.src AS id, y.dst AS suggested_id, count(DISTINCT x.dst) AS common FROM e x JOIN e y ON y.src = x.dst
+      WHERE y.dst <> x.src AND (x.src, y.dst) NOT IN (SELECT (src, dst) FROM e) GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY id ORDER BY common DESC, suggested_id) AS INTEGER) AS rank FROM c)
+SELECT r.id, rank, suggested_id, p.name AS suggested_name, common FROM r LEFT JOIN people p ON p.id = suggested_id WHERE rank <= 10
+"""

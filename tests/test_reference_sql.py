@@ -57,6 +57,14 @@ CASES = [
     (links.topic_pagerank, links_sql.TOPIC_PAGERANK_SQL),
     (links.link_components, links_sql.LINK_COMPONENTS_SQL),
     (links.missing_link_targets, links_sql.MISSING_LINK_TARGETS_SQL),
+    (links.link_distances, links_sql.LINK_DISTANCES_SQL),
+    (links.resolved_article_ranking, links_sql.RESOLVED_ARTICLE_RANKING_SQL),
+    (ratings.similar_movies, ratings_sql.SIMILAR_MOVIES_SQL),
+    (ratings.top_movies_per_genre, ratings_sql.TOP_MOVIES_PER_GENRE_SQL),
+    (social.triangle_counts, social_sql.TRIANGLE_COUNTS_SQL),
+    (social.follow_suggestions, social_sql.FOLLOW_SUGGESTIONS_SQL),
+    (pageviews.trending_pages, pageviews_sql.TRENDING_PAGES_SQL),
+    (hashtags.hashtag_pairs, hashtags_sql.HASHTAG_PAIRS_SQL),
 ]
 
 SCALES = ["sf0.001", "sf0.01"]

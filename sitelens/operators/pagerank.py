@@ -68,6 +68,7 @@ def static_pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 5,
             state = _step(state, shares, reset, start)
             if i % save_every == 0 or i == iterations:
                 state = store.save(state)
+    shares.unpersist()
     return _complete(vertices, state, reset, start)
 
 
@@ -85,7 +86,9 @@ def converged_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.1
     store = RoundStore(spark, "pagerank-fixpoint", keep=3)
     shares = edge_shares(edges).persist()
     with fixed_plans(spark):
-        return _iterate_to_fixpoint(vertices, shares, store, reset, tolerance, max_iterations, check_every)
+        ranks = _iterate_to_fixpoint(vertices, shares, store, reset, tolerance, max_iterations, check_every)
+    shares.unpersist()
+    return ranks
 
 
 def _iterate_to_fixpoint(vertices, shares, store, reset, tolerance, max_iterations, check_every):

@@ -149,11 +149,13 @@ def rmse_by_split(predictions: DataFrame) -> DataFrame:
 def set_difference_rmse(values: DataFrame, predicted: DataFrame) -> DataFrame:
     """The literal error formula: remove from the multiset of ``rating`` values every element
     equal to some predicted value (other duplicates stay), then the root mean square of
-    what remains. ``n_remaining`` counts it; ``value`` is NULL if nothing remains."""
+    what remains. ``n_remaining`` counts it; ``value`` is NULL if nothing remains. Ratings take few
+    values, so each value is counted before any is removed."""
     predicted_set = predicted.select(F.col("prediction").alias("rating")).distinct()
-    remaining = values.select("rating").join(predicted_set, "rating", "left_anti")
-    return remaining.agg(F.count(F.lit(1)).alias("n_remaining"),
-                         F.sqrt(F.avg(F.pow(F.col("rating"), 2))).alias("value"))
+    remaining = values.groupBy("rating").agg(F.count("*").alias("n"), F.count("rating").alias("known")).join(
+        predicted_set, "rating", "left_anti")
+    return remaining.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_remaining"),
+                         F.sqrt(F.sum(F.col("known") * F.pow(F.col("rating"), 2)) / F.nullif(F.sum("known"), F.lit(0))).alias("value"))
 
 
 def top_per_genre(ratings: DataFrame, movies: DataFrame, min_ratings: int = 50, k: int = 10) -> DataFrame:

@@ -81,11 +81,10 @@ def approx_page_view_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return pc.approx_view_quantiles(_lines(spark, base_dir))
 
 
-def preview_first_dump_file(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
-    """Preview the first stored dump file (by name) of the page-count table."""
-    lines = _lines(spark, base_dir)
-    first = lines.agg(F.min("file_name")).first()[0]
-    return shard_preview_job(spark, table_path(base_dir, "pagecounts"), first, n=n, fmt="parquet")
+def preview_dump_file(spark: SparkSession, base_dir: str, file_name: str = "pagecounts-20240512-000000-c000",
+                      n: int = 2) -> DataFrame:
+    """The first lines of one stored dump file of the page-count table."""
+    return shard_preview_job(spark, table_path(base_dir, "pagecounts"), file_name, n=n, fmt="parquet")
 
 
 # ---------------------------------------------------------------- jobs

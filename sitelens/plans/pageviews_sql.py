@@ -68,9 +68,9 @@ SELECT page_name, CAST(sum(page_views) AS BIGINT) AS views, count(*) AS lines
 FROM (SELECT DISTINCT ON (file_name, line_no) * FROM p) WHERE project_code = 'en' GROUP BY page_name
 """
 
-FIRST_FILE_PREVIEW_SQL = """
+FILE_PREVIEW_SQL = """
 SELECT line_no, min(line) AS line FROM pagecounts
-WHERE file_name = (SELECT min(file_name) FROM pagecounts)
+WHERE file_name = 'pagecounts-20240512-000000-c000'
 GROUP BY line_no ORDER BY line_no LIMIT 2
 """
 

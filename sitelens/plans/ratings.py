@@ -89,14 +89,17 @@ def similar_movies_job(spark: SparkSession, ratings_path: str, movies_path: str,
 # ---------------------------------------------------------------- factor models
 
 class SplitSet:
-    """Training, validation and test rows, persisted once for the many fits that read them."""
+    """Training, validation and test rows, held in memory for the many fits that read them until ``release``."""
 
     def __init__(self, splits: DataFrame):
         cols = ["user_id", "item_id", "rating"]
         self.all = splits.persist()
-        self.training = self.all.where(F.col("split") == "training").select(*cols).persist()
-        self.validation = self.all.where(F.col("split") == "validation").select(*cols).persist()
-        self.test = self.all.where(F.col("split") == "test").select(*cols).persist()
+        self.training, self.validation, self.test = (
+            self.all.where(F.col("split") == split).select(*cols) for split in ("training", "validation", "test"))
+
+    def release(self) -> None:
+        """Free the memory. The rows can still be read, but then from their source."""
+        self.all.unpersist()
 
 
 def _split_set(spark: SparkSession, base_dir: str) -> SplitSet:
@@ -108,6 +111,7 @@ def factor_model_fit(spark: SparkSession, base_dir: str, rank: int = 8, iteratio
     """Fit the default model on training and return its factors; optionally save it."""
     s = _split_set(spark, base_dir)
     model = fm.fit(s.training, rank=rank, iterations=iterations, reg=reg)
+    s.release()
     if save_path:
         model.write().save(save_path)
     return fm.factors(model)
@@ -116,6 +120,7 @@ def factor_model_fit(spark: SparkSession, base_dir: str, rank: int = 8, iteratio
 def factor_model_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _split_set(spark, base_dir)
     model = fm.fit(s.training)
+    s.release()
     held = s.all.where(F.col("split").isin("test", "validation")).select("user_id", "item_id", "split", "rating")
     return fm.predict(model, held).select("user_id", "item_id", "split", "rating", "prediction")
 
@@ -128,7 +133,8 @@ def select_model(spark: SparkSession, base_dir: str) -> tuple[SplitSet, fm.Selec
 def factor_model_grid_search(spark: SparkSession, base_dir: str, save_path: str | None = None) -> DataFrame:
     """Validation errors of the grid. The best model is kept in ``save_path``, or in the scratch
     folder, for ``factor_model_test_rmse`` and ``recommendations_user0`` to load."""
-    _, sel = select_model(spark, base_dir)
+    s, sel = select_model(spark, base_dir)
+    s.release()
     fm.save_selection(sel, save_path or scratch_path(spark, "factor-model"))
     return sel.metrics
 
@@ -140,6 +146,7 @@ def factor_model_test_rmse(spark: SparkSession, base_dir: str, saved: str | None
     else:
         s, sel = select_model(spark, base_dir)
     n, err = fm.rmse(fm.predict(sel.best_model, s.test))
+    s.release()
     return spark.createDataFrame([(sel.best_rank, sel.best_iterations, sel.best_lambda, n, err)],
                                  "rank int, iterations int, lambda double, n_test bigint, test_rmse double")
 
@@ -148,7 +155,11 @@ def recommendations_user0(spark: SparkSession, base_dir: str, user_id: int = PER
                           saved: str | None = None, exclude_rated: bool = False) -> DataFrame:
     """The best items for one user, by the model kept in ``saved`` or else by one chosen now; with
     ``exclude_rated`` only items that the user has not rated."""
-    sel = fm.load_selection(spark, saved) if saved else select_model(spark, base_dir)[1]
+    if saved:
+        sel = fm.load_selection(spark, saved)
+    else:
+        s, sel = select_model(spark, base_dir)
+        s.release()
     rated = rating_splits(spark, base_dir) if exclude_rated else None
     recs = fm.recommend_for_user(sel.best_model, user_id, k, rated)
     return rt.attach_titles(recs, _movies(spark, base_dir)).select("position", "item_id", "title", "score")
@@ -158,7 +169,9 @@ def recommendations_all_users(spark: SparkSession, base_dir: str, k: int = 10, o
     """The best items for every user, stored for lookup in ``output_path`` or in the scratch folder."""
     s = _split_set(spark, base_dir)
     path = output_path or scratch_path(spark, "recommendations")
-    write_recommendations(fm.recommend_all(fm.fit(s.training), k=k), path)
+    model = fm.fit(s.training)
+    s.release()
+    write_recommendations(fm.recommend_all(model, k=k), path)
     return spark.read.parquet(path).select("user_id", "rank", "item_id", "score")
 
 
@@ -244,7 +257,7 @@ def movie_recommendation_job(spark: SparkSession, ratings_path: str, movies_path
     n, err = fm.rmse(fm.predict(sel.best_model, s.test))
     report(f"Best model: rank {sel.best_rank}, lambda {sel.best_lambda}, iterations {sel.best_iterations}; "
            f"test RMSE {err} over {n} ratings")
+    s.release()
     recs = rt.attach_titles(fm.recommend_for_user(sel.best_model, PERSONAL_USER, k), movies)
-    out = recs.select("position", "item_id", "title", "score").persist()
-    out.write.mode("errorifexists").parquet(output_path)
-    return out
+    recs.select("position", "item_id", "title", "score").write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)

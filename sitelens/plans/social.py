@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators import circles
@@ -135,46 +135,42 @@ def person_summary(people: DataFrame, likes: DataFrame, adult_age: int = ADULT_A
                     "oldest_follower_name", "oldest_follower_age", "mean_follower_age", "component"))
 
 
-def _fmt(template: str, *cols) -> F.Column:
-    return F.format_string(template, *cols)
-
-
-def graph_messages(people: DataFrame, likes: DataFrame, summary: DataFrame | None = None,
-                   over_age: int = 30, strong_above: int = 5, adult_age: int = ADULT_AGE) -> DataFrame:
-    """The graph report as ``(kind, message)`` sentences; ``adult_age`` is that of the summary. NULL prints as ``null`` and the
-    mean age as Java's ``Double.toString``, which is Spark's double-to-string cast."""
-    s = summary if summary is not None else person_summary(people, likes, adult_age)
-    name, ident = F.col("name"), F.col("id")
-    over = s.where(F.col("age") > over_age).select(
-        F.lit("over30").alias("kind"), _fmt("%s is %s years old", name, F.col("age")).alias("message"))
+def person_sentences(over_age: int = 30, adult_age: int = ADULT_AGE) -> Column:
+    """What the report says of one row of the summary, as an array of ``(kind, message)``. NULL prints as
+    ``null`` and the mean age as Java's ``Double.toString``, which is Spark's double-to-string cast."""
+    say, name, mean = F.format_string, F.col("name"), F.col("mean_follower_age")
+    balanced = "User %s, %s, likes and is liked by the same amount of people (%s)"
+    sentences = {
+        "over30": (F.col("age") > over_age, say("%s is %s years old", name, "age")),
+        "liked": (F.lit(True), say("User %s is called %s and is liked by %s people", "id", name, "in_degree")),
+        "balanced": (F.col("in_degree") == F.col("out_degree"), say(balanced, "id", name, "in_degree")),
+        "oldest": (F.col("oldest_follower_id").isNotNull(),
+                   say("%s is the oldest follower of %s (%s)", "oldest_follower_name", name, "oldest_follower_age")),
+        "mean": (F.lit(True), F.when(mean.isNull(), say("%s doesn't have followers", name)).otherwise(
+            say("%s's followers' average age is %s", name, mean.cast("string")))),
+        "component": (F.col("age") >= adult_age, say("%s is in component %s", name, "component")),
+    }
+    said = [F.when(holds, F.struct(F.lit(kind).alias("kind"), text.alias("message"))) for kind, (holds, text) in sentences.items()]
+    return F.filter(F.array(*said), lambda s: s.isNotNull())
+
+
+def graph_messages(people: DataFrame, likes: DataFrame, summary: DataFrame, over_age: int = 30, strong_above: int = 5,
+                   adult_age: int = ADULT_AGE) -> DataFrame:
+    """The graph report as ``(kind, message)`` sentences, from one pass over the summary and one over the
+    likes; ``adult_age`` is that of the summary."""
     listing = sg.like_listing(likes, people, strong_above).select(
         F.lit("like").alias("kind"),
-        F.concat(_fmt("%s likes %s", F.col("src_name"), F.col("dst_name")),
+        F.concat(F.format_string("%s likes %s", "src_name", "dst_name"),
                  F.when(F.col("strong"), F.lit(" !")).otherwise(F.lit(""))).alias("message"))
-    liked = s.select(F.lit("liked").alias("kind"),
-                     _fmt("User %s is called %s and is liked by %s people", ident, name, F.col("in_degree")).alias("message"))
-    balanced = s.where(F.col("in_degree") == F.col("out_degree")).select(
-        F.lit("balanced").alias("kind"),
-        _fmt("User %s, %s, likes and is liked by the same amount of people (%s)", ident, name,
-             F.col("in_degree")).alias("message"))
-    oldest = s.where(F.col("oldest_follower_id").isNotNull()).select(
-        F.lit("oldest").alias("kind"),
-        _fmt("%s is the oldest follower of %s (%s)", F.col("oldest_follower_name"), name,
-             F.col("oldest_follower_age")).alias("message"))
-    mean = s.select(F.lit("mean").alias("kind"), F.when(
-        F.col("mean_follower_age").isNull(), _fmt("%s doesn't have followers", name)).otherwise(
-        _fmt("%s's followers' average age is %s", name, F.col("mean_follower_age").cast("string"))).alias("message"))
-    comp = s.where(F.col("age") >= adult_age).select(
-        F.lit("component").alias("kind"), _fmt("%s is in component %s", name, F.col("component")).alias("message"))
-    out = over
-    for part in (listing, liked, balanced, oldest, mean, comp):
-        out = out.unionByName(part)
-    return out
+    return summary.select(F.inline(person_sentences(over_age, adult_age))).unionByName(listing)
 
 
 def social_graph_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole report; the summary is saved in the scratch folder first."""
     people, likes = _graph(spark, base_dir)
-    return graph_messages(people, likes)
+    path = scratch_path(spark, "person-summary")
+    person_summary(people, likes).write.parquet(path)
+    return graph_messages(people, likes, spark.read.parquet(path))
 
 
 def social_graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,8 +191,8 @@ def social_graph_job(spark: SparkSession, people_path: str, likes_path: str, out
     people = spark.read.parquet(people_path)
     likes = spark.read.parquet(likes_path)
     out = output_path.rstrip("/")
-    summary = person_summary(people, likes).persist()
-    summary.write.mode("errorifexists").parquet(f"{out}/summary")
+    person_summary(people, likes).write.mode("errorifexists").parquet(f"{out}/summary")
+    summary = spark.read.parquet(f"{out}/summary")
     msgs = graph_messages(people, likes, summary)
     for kind in ("over30", "like", "balanced"):
         folder = "likes" if kind == "like" else kind

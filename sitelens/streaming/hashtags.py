@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.operators import hashtags as ht
-from sitelens.streaming.sinks import AppendLog, UpsertLog, new_run_id
+from sitelens.streaming.sinks import AppendLog, CurrentFolders, UpsertLog
 
 POST_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()),
@@ -98,17 +98,16 @@ class TrendingWriter:
 
     Per batch it (1) appends the changed counts to a count log partitioned by window end,
     (2) re-reads only the touched windows' partition folders, takes their latest counts and
-    ranks the top ``k``, (3) writes the ``(count,tag)`` lines of each touched window end to a
-    new sub-folder ``window_end_ms=E/batch_id=N/run=R`` (the latest one is current), and (4)
-    passes each touched window's top list to ``report`` (one collect of at most ``k`` rows per
-    touched window). Nothing is overwritten; a replayed batch writes identical content.
+    ranks the top ``k``, (3) puts the ``(count,tag)`` lines of each touched window end in its folder
+    ``window_end_ms=E``, which holds only the current list, and (4) passes each touched window's
+    top list to ``report`` (one collect of at most ``k`` rows per touched window). A replayed batch
+    writes identical content.
     """
 
     def __init__(self, counts_path: str, output_path: str, k: int = 10,
                  report: Callable[[object, list], None] | None = None):
         self.log = UpsertLog(counts_path, WINDOW_KEYS, COUNTS, partition_by=["window_end_ms"])
-        self.output_path = output_path.rstrip("/")
-        self.run = new_run_id()
+        self.lists = CurrentFolders(output_path, "window_end_ms")
         self.k = k
         self.report = report
 
@@ -123,12 +122,8 @@ class TrendingWriter:
         changed.unpersist()
         log = self.log.read_log(spark, touched)
         top = ht.rank_in_windows(self.log.current(spark, log), k=self.k).persist()
-        lines = (top.withColumn("window_end_ms", F.unix_millis("window_end"))
-                 .select("window_end_ms", "rank", F.format_string("(%s,%s)", "count", "tag").alias("value"),
-                         F.lit(int(batch_id)).cast("bigint").alias("batch_id"), F.lit(self.run).alias("run")))
-        (lines.repartition("window_end_ms").sortWithinPartitions("window_end_ms", "rank")
-         .select("window_end_ms", "batch_id", "run", "value")
-         .write.mode("append").partitionBy("window_end_ms", "batch_id", "run").text(self.output_path))
+        self.lists.write_batch(top.select(F.unix_millis("window_end").alias("window_end_ms"), "rank",
+                                          F.format_string("(%s,%s)", "count", "tag").alias("value")))
         if self.report is not None:
             by_window: dict = {}
             for row in top.orderBy("window_end", "rank").collect():

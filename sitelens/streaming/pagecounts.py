@@ -8,17 +8,20 @@ upserts the changed totals into a queryable table.
 de-duplicated by ``(file_name, line_no)`` within a batch, and a ledger of merged files makes
 a redelivered file a no-op, so totals never count a line twice and do not depend on batch
 order or grouping. Each merge writes a complete new version in a folder of its own and then
-a commit marker naming it; readers only see committed versions, so a merge is atomic.
+a commit marker naming it; readers only see committed versions, so a merge is atomic. Of two
+merges at once, one commits and the other fails.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators.pagecounts import parse_fields
+from sitelens.session import local_path
 from sitelens.streaming.sinks import UpsertLog
 
 
@@ -53,14 +56,18 @@ def current_page_totals(spark: SparkSession, table_path: str) -> DataFrame:
     return UpsertLog(table_path, ["page_name"], "page_name string, views bigint").current(spark).select("page_name", "views")
 
 
+class MergeConflict(RuntimeError):
+    """Another merge committed first; merge the batch again."""
+
+
 class TotalsTable:
     """A versioned per-page totals table fed by batches of whole dump files.
 
     Layout: ``data/<version>-<id>/totals`` and ``.../files`` (the ledger of merged files)
-    hold complete versions; ``commits/<version>`` holds one line naming the folder of that
-    version and is written last, with ``errorifexists``, so a version is visible only once
-    it is complete and two merges cannot both commit the same version. An interrupted
-    merge leaves an unreferenced folder behind and nothing else; no folder is overwritten.
+    hold complete versions; the file ``commits/<version>`` holds one line naming the folder of
+    that version. It is written under another name and takes its own in one step, which fails if
+    the name is taken. So a version is visible only once it is complete, and two merges cannot both
+    commit it. An interrupted merge leaves unreferenced files behind and nothing else.
     """
 
     def __init__(self, spark: SparkSession, path: str, project: str = "en"):
@@ -79,12 +86,8 @@ class TotalsTable:
         commits = jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
         if not fs.exists(commits):
             return -1
-        done = []
-        for st in fs.listStatus(commits):
-            name = st.getPath().getName()
-            if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits/{name}/_SUCCESS")):
-                done.append(int(name))
-        return max(done, default=-1)
+        names = [st.getPath().getName() for st in fs.listStatus(commits)]
+        return max((int(name) for name in names if name.isdigit()), default=-1)
 
     def _folder(self, version: int) -> str:
         return self.spark.read.text(f"{self.path}/commits/{version}").first()["value"]
@@ -105,8 +108,22 @@ class TotalsTable:
         folder = f"{self.path}/data/{version:010d}-{uuid.uuid4().hex[:12]}"
         totals.write.mode("errorifexists").parquet(f"{folder}/totals")
         files.write.mode("errorifexists").parquet(f"{folder}/files")
-        marker = self.spark.createDataFrame([(folder,)], "value string").coalesce(1)
-        marker.write.mode("errorifexists").text(f"{self.path}/commits/{version}")
+        self._claim(version, folder)
+
+    def _claim(self, version: int, folder: str) -> None:
+        """Make ``folder`` the given version, unless there is one already."""
+        jvm, fs = self._fs()
+        marker, target = f"{self.path}/commits/_{uuid.uuid4().hex}", f"{self.path}/commits/{version}"
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(marker), False)
+        out.write(bytearray(folder.encode()))
+        out.close()
+        if fs.getUri().getScheme() == "file":  # a local rename would replace the file
+            try:
+                os.link(local_path(marker), local_path(target))
+            except FileExistsError:
+                raise MergeConflict(f"version {version} of {self.path} exists") from None
+        elif not fs.rename(jvm.org.apache.hadoop.fs.Path(marker), jvm.org.apache.hadoop.fs.Path(target)):
+            raise MergeConflict(f"version {version} of {self.path} exists")
 
     def merge(self, lines: DataFrame) -> int:
         """Merge one batch of ``(file_name, line_no, line)`` rows; returns the new version."""

@@ -1,4 +1,4 @@
-"""Replay-safe sinks for micro-batch output. Nothing is overwritten or deleted.
+"""Replay-safe sinks for micro-batch output. Nothing that was written is changed or deleted.
 
 ``UpsertLog`` appends each micro-batch's changed rows under ``batch_id=N``. The current
 table is read on demand: for each key, the row of the highest batch (merge on read). A batch
@@ -8,6 +8,8 @@ repeated copy inside one batch folder never changes what is read.
 ``AppendLog`` appends each batch's rows under ``batch_id=N`` tagged with the writer's run;
 reading keeps, per batch, only the rows of its latest run, so a batch written again after a
 restart is counted once.
+
+``CurrentFolders`` keeps one folder for each group, with what the latest batch wrote for it.
 """
 
 from __future__ import annotations
@@ -82,3 +84,39 @@ class AppendLog:
         rows = read_written(spark, self.path, self.schema, {"batch_id": "bigint", "run": "string"})
         latest = rows.groupBy("batch_id").agg(F.max("run").alias("run"))
         return rows.join(latest, ["batch_id", "run"], "left_semi").drop("batch_id", "run")
+
+
+class CurrentFolders:
+    """Text folders ``<path>/<column>=<value>`` that hold only the latest lines of their group.
+
+    A batch is written beside them first. Then each of its folders takes its place, and the one that was
+    there moves to ``<path>-earlier``. A batch that is written again after a restart does the same, so an
+    interruption leaves no mixture.
+    """
+
+    def __init__(self, path: str, column: str):
+        self.path = path.rstrip("/")
+        self.column = column
+
+    def write_batch(self, lines: DataFrame) -> None:
+        """Publish the groups of ``lines``, which has the column, ``value`` and an order in ``rank``."""
+        spark, run = lines.sparkSession, new_run_id()
+        staged = f"{self.path}-staged/{run}"
+        (lines.repartition(self.column).sortWithinPartitions(self.column, "rank").select(self.column, "value")
+         .write.partitionBy(self.column).text(staged))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = path(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for folder in (path(self.path), path(f"{self.path}-earlier/{run}")):
+            files.mkdirs(folder)
+
+        def move(source: str, target: str) -> None:
+            if not files.rename(path(source), path(target)):
+                raise OSError(f"could not move {source} to {target}")
+
+        for status in files.listStatus(path(staged)):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                if files.exists(path(f"{self.path}/{name}")):
+                    move(f"{self.path}/{name}", f"{self.path}-earlier/{run}/{name}")
+                move(f"{staged}/{name}", f"{self.path}/{name}")
+        files.delete(path(staged), True)

@@ -42,7 +42,8 @@ def test_social_summary(graph):
 
 def test_social_messages(graph):
     people, likes = graph
-    msgs = {(r["kind"], r["message"]) for r in social_plans.graph_messages(people, likes).collect()}
+    msgs = {(r["kind"], r["message"]) for r in social_plans.graph_messages(
+        people, likes, social_plans.person_summary(people, likes)).collect()}
     assert ("over30", "Charlie is 65 years old") in msgs
     assert ("like", "Bob likes Alice !") in msgs
     assert ("like", "Ed likes Charlie !") in msgs

@@ -17,7 +17,7 @@ CASES = [
     (pageviews.project_daily_views, pageviews_sql.PROJECT_DAILY_VIEWS_SQL),
     (pageviews.english_page_totals, pageviews_sql.ENGLISH_PAGE_TOTALS_SQL),
     (pageviews.ranked_english_pages, pageviews_sql.RANKED_ENGLISH_PAGES_SQL),
-    (pageviews.preview_first_dump_file, pageviews_sql.FIRST_FILE_PREVIEW_SQL),
+    (pageviews.preview_dump_file, pageviews_sql.FILE_PREVIEW_SQL),
     (hashtags.hashtag_occurrences, hashtags_sql.HASHTAG_OCCURRENCES_SQL),
     (hashtags.hashtag_totals, hashtags_sql.HASHTAG_TOTALS_SQL),
     (hashtags.hashtag_window_counts, hashtags_sql.HASHTAG_WINDOW_COUNTS_SQL),

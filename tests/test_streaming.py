@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitelens.operators import hashtags as ht
@@ -80,8 +81,27 @@ def test_trending_job_top_lists(spark, scratch):
     want = sorted(tuple(r) for r in ht.rank_in_windows(_batch_counts(spark), 10).collect())
     assert got == want
     assert reports
-    folders = [d for d in os.listdir(os.path.join(out, "top")) if d.startswith("window_end_ms=")]
-    assert len(folders) == len({r[1] for r in want})
+    check_folders(spark, out, want)
+    # A later post for windows that have lists already, then the same batch written once more.
+    _write_batches(spark, folder, [[(77, _ts(1), _ts(500), 17, "en", "#a #zz")]])
+    sh.trending_hashtags_job(spark, folder + "/*", out, out + "-ck", trigger=None)
+    want = [tuple(r) for r in sh.trending_top_tags(spark, out).collect()]
+    assert any(r[3] == "#zz" for r in want)
+    check_folders(spark, out, want)
+    writer = sh.TrendingWriter(f"{out}/counts", f"{out}/top")
+    writer(writer.log.current(spark).drop("window_end_ms"), 99)
+    check_folders(spark, out, want)
+
+
+def check_folders(spark, out, want):
+    """Each window's folder holds its current list and nothing else, best first."""
+    lists = {}
+    for r in sorted(want, key=lambda r: (r[1], r[2])):
+        lists.setdefault(int(r[1].timestamp() * 1000), []).append(f"({r[4]},{r[3]})")
+    folders = {int(d.partition("=")[2]) for d in os.listdir(os.path.join(out, "top"))}
+    assert folders == set(lists)
+    for end, lines in lists.items():
+        assert [r.value for r in spark.read.text(f"{out}/top/window_end_ms={end}").collect()] == lines
 
 
 def test_dedupe_keeps_first_arrival(spark, scratch):
@@ -154,3 +174,17 @@ def test_stream_page_totals_and_merge(spark, scratch):
     merged.merge(df.where("file_name = 'f3'"))
     final = {r["page_name"]: (r["views"], r["lines"]) for r in merged.current().collect()}
     assert final == {"A": (6, 2), "B": (2, 1), None: (4, 1), "C": (None, 1)}
+
+
+def test_of_two_merges_at_once_one_commits(spark, scratch):
+    rows = [("f1", 1, "20240512-000000 en A 5 1"), ("f2", 1, "20240512-000000 en A 7 1")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    table, other = (sp.TotalsTable(spark, os.path.join(scratch, "totals")) for _ in range(2))
+    table.create_if_absent()
+    other.committed_version = lambda: 0  # it has looked before the first merge commits
+    table.merge(lines.where("file_name = 'f1'"))
+    with pytest.raises(sp.MergeConflict):
+        other.merge(lines.where("file_name = 'f2'"))
+    assert [tuple(r) for r in table.current().collect()] == [("A", 5, 1)]
+    table.merge(lines)
+    assert [tuple(r) for r in table.current().collect()] == [("A", 12, 2)]

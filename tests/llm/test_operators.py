@@ -92,10 +92,36 @@ def test_toxicity_on_held_out_texts(spark):
     found = {r["doc_id"]: r for r in toxicity.score_toxicity(docs, index).collect()}
     assert [bool(found[i]["predicted"]) for i in range(300, 400)] == toxic[300:]
     assert found[400]["score"] == found[401]["score"] and 0 <= found[400]["score"] < 0.3
-    terms = np.arange(len(index.terms))
-    weight = np.ones(len(terms)) / np.sqrt(len(terms))
-    everything = np.sort(index.vectors @ weight)[::-1][:toxicity.NEIGHBOURS]
-    assert np.allclose(toxicity.nearest(index, terms, weight)[1], everything, atol=1e-6)
+
+
+def test_rare_toxic_words_count(spark):
+    """A word in few toxic texts is found with evidence, beside one that marks most of them."""
+    rng = random.Random(4)
+    marks = ["vileword"] * 300 + ["rareslur"] * 20 + [""] * 900
+    texts = [prose(rng, lang=rng.choice(["aa", "bb"]), n=80) + " " + mark for mark in marks + ["rareslur"] * 5 + [""] * 20]
+    labels = spark.createDataFrame([(str(i), int(bool(mark))) for i, mark in enumerate(marks)], "doc_id string, toxic int")
+    docs = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "doc_id string, text string")
+    found = {int(r["doc_id"]): r for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    assert [found[i]["predicted"] for i in range(len(marks), len(texts))] == [1] * 5 + [0] * 20
+    assert all(320 > int(found[i]["evidence"][0]["example"]) >= 300 for i in range(len(marks), len(marks) + 5))
+
+
+def test_nearest_examples_equal_brute_force(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, lang=rng.choice(["aa", "bb"]), n=rng.randrange(1, 60)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    index = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 3 = 0) toxic"))
+    vectors = np.zeros((400, len(index.terms)))
+    stretch = np.repeat(np.arange(len(index.block)), np.diff(index.postings))
+    term = np.searchsorted(index.stretches, stretch, "right") - 1
+    vectors[index.example, term] = index.weight
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
+    for i in range(0, 400, 7):
+        own = np.flatnonzero(vectors[i])
+        rows, near = toxicity.nearest(index, own, vectors[i, own])
+        everything = vectors @ vectors[i]
+        assert np.allclose(near, np.sort(everything)[::-1][:toxicity.NEIGHBOURS])
+        assert np.allclose(everything[rows], near)
 
 
 def test_byte_tokens(spark, odd_texts):

@@ -7,6 +7,10 @@ document; the chunks find a damaged part that the rest of a long document would
 goes on compressing better with length, so a text beyond the last band is judged by the ratio
 of equal pieces within it, and as a whole only against these pieces.
 
+UTF-8 writes the letters of many alphabets, such as Cyrillic, Greek, Arabic or Thai, with bytes
+in front that hardly differ. These are left out before compression, so that a text gets the
+ratio of the same text in Latin letters. Chinese, Japanese and Korean characters keep all bytes.
+
 Plain word counts go along with the verdict. Null and empty texts have no words and are
 rejected. Every row is judged on its own text alone, so repeated rows and ties all get the
 same verdict, and no other column is read.
@@ -45,6 +49,10 @@ MAX_BAD_CHUNKS = 0.25
 MIN_WORDS = 50
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"[#*$%&|<>]", np.uint8)[1:-1])
 
+# First bytes of letters from U+0340 to U+07FF, and from U+0800 to U+1FFF, which have a second such byte.
+SHORT_PREFIX = np.isin(np.arange(256), np.arange(0xCD, 0xE0))
+LONG_PREFIX = np.isin(np.arange(256), (0xE0, 0xE1))
+
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "ratio double, bad_chunks double, base_failed boolean, kept boolean")
 
@@ -55,6 +63,16 @@ def limits(n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.interp(x, np.log(at), low), np.interp(x, np.log(at), high)
 
 
+def letter_bytes(t: Texts) -> Texts:
+    """The texts with one byte for each letter of an alphabet outside Latin."""
+    long = LONG_PREFIX[t.data]
+    drop = SHORT_PREFIX[t.data] | long
+    drop[1:] |= long[:-1]
+    if not drop.any():
+        return t
+    return Texts(t.data[~drop], np.concatenate([[0], np.cumsum(~drop)])[t.offsets], t.first)
+
+
 def _ratios(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ratio of each whole text, whether it is in its band, and the share of it in chunks outside theirs."""
     squeeze = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False).compress
@@ -103,7 +121,7 @@ def measure(t: Texts) -> dict[str, np.ndarray]:
     doc = np.searchsorted(t.offsets, start, "right") - 1
     _, again = repeated(doc, spans_hash(t.data, start, end))
 
-    ratio, fits, bad = _ratios(t)
+    ratio, fits, bad = _ratios(letter_bytes(t))
     repeats = np.bincount(w.doc[covered], minlength=n)
     failed = (count < MIN_WORDS) | (100 * repeats > 50 * count)
     return {

@@ -62,6 +62,19 @@ def test_quality_rejects_repetition_and_noise(spark):
     assert quality.keep_quality(docs).columns == docs.columns
 
 
+def test_quality_treats_alphabets_alike(spark, small_dir):
+    """Documents rewritten letter by letter get the verdict of the Latin text."""
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text").toPandas()
+    latin = "abcdefghijklmnopqrstuvwxyz"
+    verdicts = []
+    for first in (ord("a"), 0x430, 0x3B1, 0x5D0, 0xE01):  # Latin, Cyrillic, Greek, Hebrew, Thai
+        letters = str.maketrans(latin, "".join(chr(first + i) for i in range(26)))
+        for t in words.texts(pa.array([t and t.lower().translate(letters) for t in docs.text]), 1 << 30):
+            verdicts.append(quality.measure(t)["kept"])
+    assert verdicts[0].mean() > 0.5
+    assert [np.mean(v == verdicts[0]) > 0.97 for v in verdicts] == [True] * 5
+
+
 def test_quality_keeps_long_clean_texts():
     rng = np.random.default_rng(5)
     share = 1 / (np.arange(8000) + 20)

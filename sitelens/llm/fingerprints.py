@@ -2,9 +2,13 @@
 
 Every run of ``RUN`` words is looked at by itself: it becomes an anchor if, of the shorter
 runs inside it, the one with the smallest hash is the first or the last. No neighbour has a
-say, so equal passages have equal anchors wherever they stand, and anchors can be matched by
-position. A fingerprint keeps the smallest anchor hashes of a text; two of them estimate
-which share of their anchors two texts have in common.
+say, so equal passages have equal anchors wherever they stand. Matched by hash and by the distance
+between their positions, all anchors together show which passages texts share, and where
+(``common_passages``). A fingerprint is a short summary: it keeps the smallest anchor hashes of a
+text, and two of them estimate which share of their anchors two texts have in common.
+
+Words end at white space. Characters of scripts without spaces between words, such as Chinese,
+Japanese and Thai, are words of their own.
 
 A text with fewer words than a run has one anchor, all of its words. Null, empty and blank
 texts have none, and two such fingerprints are alike (1.0). Texts are followed by the next
@@ -19,10 +23,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.operators.skew import join_in_parts
+
 RUN = 6
 INNER = 2
 KEPT = 64
 MAX_RANGES = 65536
+# Thai, Lao, Burmese, Khmer, Japanese syllables, and Chinese characters.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF]"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -46,7 +54,31 @@ def anchors(text: Column) -> Column:
         return F.when(F.size(words) >= RUN, _once(inner, lambda h: pick(words, h))).when(
             F.size(words) > 0, F.array(whole)).otherwise(F.array().cast("array<struct<position: int, hash: bigint>>"))
 
-    return _once(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), choose)
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    return _once(F.filter(F.split(spaced, r"[\x20\x09-\x0D]+"), lambda w: w != ""), choose)
+
+
+def anchor_rows(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(key, position, hash)`` of every anchor of every text."""
+    return documents.select(F.col(key).alias("key"), F.inline(anchors(F.coalesce(F.col(text), F.lit("")))))
+
+
+def common_passages(documents: DataFrame, others: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(key, other_key, start, other_start, n_words)``: the passages that texts of two tables share.
+
+    Anchors with equal hashes whose positions differ by the same number of words belong together. Equal
+    texts have an anchor at least every few words, so a wider gap ends a passage. Starts count words from
+    0; up to that many words at either end may be missing. Anchors that very many texts hold are
+    shared out over several tasks.
+    """
+    right = anchor_rows(others, key, text).select("hash", F.col("key").alias("other_key"), F.col("position").alias("other"))
+    matches = join_in_parts(anchor_rows(documents, key, text), right, "hash").withColumn("shift", F.col("position") - F.col("other"))
+    line = Window.partitionBy("key", "other_key", "shift").orderBy("position")
+    gap = F.col("position") - F.lag("position").over(line) > RUN - INNER + 1
+    parts = matches.withColumn("new", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("passage", F.sum("new").over(line))
+    return parts.groupBy("key", "other_key", "shift", "passage").agg(
+        F.min("position").alias("start"), F.min("other").alias("other_start"),
+        (F.max("position") - F.min("position") + RUN).alias("n_words")).drop("shift", "passage")
 
 
 def fingerprint(text: Column) -> Column:

@@ -222,6 +222,30 @@ def test_fingerprints(spark, odd_texts):
     assert rows[3]["fingerprint"] == rows[4]["fingerprint"] and rows[3]["near_next"] == 1
 
 
+def test_common_passages_and_their_places(spark):
+    rng = random.Random(8)
+
+    def some(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    passage, short = some(300), some(40)
+    texts = [some(9000) + passage + some(11000) + short, some(2500) + short + some(3000) + passage + some(14000), some(500), None]
+    docs = spark.createDataFrame([(i, t and " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = fingerprints.common_passages(docs.where("doc_id = 0"), docs.where("doc_id > 0")).orderBy("start").collect()
+    assert [(r.key, r.other_key) for r in found] == [(0, 1)] * 2
+    for r, (start, other, size) in zip(found, [(9000, 5540, 300), (20300, 2500, 40)]):
+        assert 0 <= r.start - start <= 5 and r.other_start - other == r.start - start
+        assert size - 10 <= r.n_words <= size
+
+
+def test_fingerprints_without_spaces(spark):
+    rng = random.Random(9)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(600))
+    docs = spark.createDataFrame([(text, text[:582] + text[:18])], "a string, b string")
+    near = fingerprints.likeness(fingerprints.fingerprint(docs.a), fingerprints.fingerprint(docs.b))
+    assert docs.select(near).first()[0] > 0.8
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(4)
     base = [f"w{rng.randrange(4000)}" for _ in range(100)]

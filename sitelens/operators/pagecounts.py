@@ -175,6 +175,6 @@ def trending_pages(lines: DataFrame, k: int = 10) -> DataFrame:
                 .withColumn("gain", F.col("views") - F.col("previous_views")).where(F.col("gain") > 0))
     followed = totals.select("project_code", F.date_add("day", 1).alias("day")).distinct()
     order = Window.partitionBy("project_code", "day").orderBy(F.desc("gain"), "page_name")
-    return (compared.join(followed, ["project_code", "day"], "left_semi").withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k)
+    best = compared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (best.join(followed, ["project_code", "day"], "left_semi")
             .select("project_code", "day", "rank", "page_name", "views", "previous_views", "gain"))

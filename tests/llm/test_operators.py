@@ -251,6 +251,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     base = [f"w{rng.randrange(4000)}" for _ in range(100)]
     texts = [" ".join(f"w{rng.randrange(4000)}" if rng.random() < rate else w for w in base)
              for rate in rng.choices([0.005, 0.01, 0.02, 0.03], k=90)]
+    for size in (39, 60):  # pages of a template, with one or two words of their own at any place
+        for i in range(80):
+            page = [f"t{size}-{at}" for at in range(size)]
+            for at in rng.sample(range(size), rng.randint(1, 2)):
+                page[at] = f"own{rng.randrange(40)}"
+            texts.append(" ".join(page))
     texts += [None, "", "a b", "A  b", "c", texts[0], texts[0].upper()]
     sets = []
     for text in texts:

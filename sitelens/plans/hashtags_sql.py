@@ -55,3 +55,14 @@ a AS (SELECT post_id, tags, unnest(tags) AS tag_a FROM t),
 b AS (SELECT post_id, tag_a, unnest(tags) AS tag_b FROM a)
 SELECT tag_a, tag_b, count(DISTINCT post_id) AS posts FROM b WHERE tag_a < tag_b GROUP BY tag_a, tag_b
 """
+
+HASHTAG_BURSTS_SQL = """
+WITH u AS (SELECT CAST(floor(epoch(created_at) / 120) AS BIGINT) AS slot, author_id, unnest(string_split(text, ' ')) AS tag FROM posts),
+a AS (SELECT tag, slot, count(DISTINCT author_id) AS authors FROM u WHERE starts_with(tag, '#') GROUP BY tag, slot),
+e AS (SELECT *, coalesce(sum(authors) OVER (PARTITION BY tag ORDER BY slot RANGE BETWEEN 30 PRECEDING AND 1 PRECEDING), 0) AS earlier FROM a),
+r AS (SELECT *, slot - row_number() OVER (PARTITION BY tag ORDER BY slot) AS run FROM e
+      WHERE authors >= 5 AND authors > 3 * earlier / 30 AND slot >= (SELECT min(floor(epoch(created_at) / 120)) + 30 FROM posts))
+SELECT tag, make_timestamp(min(slot) * 120000000) AS burst_start, make_timestamp((max(slot) + 1) * 120000000) AS burst_end,
+       max(authors) AS peak_authors
+FROM r GROUP BY tag, run
+"""

@@ -12,6 +12,7 @@ from sitelens.operators import components as cc
 from sitelens.operators import links as lk
 from sitelens.operators import pagerank as pr
 from sitelens.operators import redirects as rd
+from sitelens.operators import search, traffic
 from sitelens.operators.distances import distances
 from sitelens.session import scratch_path
 from sitelens.sources.dumps import read_dump_lines, read_shard_lines
@@ -20,6 +21,7 @@ from sitelens.sources.tables import read_table, table_path
 
 DEFAULT_GLOB = "part*1"
 DEFAULT_TOPIC = "berkeley"
+DEFAULT_PHRASES = ("berkeley", "berkeley hills")
 
 
 def _articles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,6 +120,18 @@ def resolved_article_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
                                         fmt="parquet")
 
 
+def article_search(spark: SparkSession, base_dir: str, phrases: tuple[str, ...] = DEFAULT_PHRASES) -> DataFrame:
+    """The search job over the articles table, with its index in the scratch folder."""
+    return article_search_job(spark, table_path(base_dir, "articles"), scratch_path(spark, "article-index"), phrases,
+                              fmt="parquet")
+
+
+def article_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """English views per article over the tables of ``base_dir``, with the result in the scratch folder."""
+    return article_traffic_job(spark, table_path(base_dir, "pagecounts"), table_path(base_dir, "articles"),
+                               scratch_path(spark, "article-traffic"), fmt="parquet")
+
+
 def link_rankings(spark: SparkSession, base_dir: str, glob: str = DEFAULT_GLOB, term: str = DEFAULT_TOPIC,
                   iterations: int = 5) -> DataFrame:
     """The link job over the articles table, with its text output in the scratch folder."""
@@ -178,3 +192,26 @@ def resolved_article_ranking_job(spark: SparkSession, input_path: str, output_pa
     rows.unpersist()
     articles.unpersist()
     return ranked
+
+
+def article_search_job(spark: SparkSession, input_path: str, output_path: str, phrases: tuple[str, ...] = DEFAULT_PHRASES,
+                       k: int = 10, fmt: str = "text") -> DataFrame:
+    """Write a word index of the articles to a new folder, and answer ``phrases`` from it with the ``k`` best
+    articles each. ``search_articles`` answers further phrases from the same folder."""
+    lines = read_dump_lines(spark, input_path, fmt=fmt, file_col="shard")
+    search.write_word_index(lk.parse_articles(lines, keep=()), output_path)
+    return search.search_articles(spark, output_path, phrases, k)
+
+
+def article_traffic_job(spark: SparkSession, pagecounts_path: str, articles_path: str, output_path: str, project: str = "en",
+                        fmt: str = "text") -> DataFrame:
+    """Add up a project's page views per article, with all spellings and redirects of its name, and write
+    ``key, title, views`` as Parquet to a new folder. Viewed pages without an article have no title."""
+    rows = rd.named_rows(read_dump_lines(spark, articles_path, fmt=fmt, file_col="shard"))
+    articles, redirects = (part.persist() for part in rd.articles_and_redirects(rows))
+    views = traffic.page_key_views(read_dump_lines(spark, pagecounts_path, fmt=fmt), project)
+    totals = traffic.article_views(views, articles, rd.follow_redirects(redirects, articles))
+    totals.write.mode("errorifexists").parquet(output_path)
+    articles.unpersist()
+    redirects.unpersist()
+    return spark.read.parquet(output_path)

@@ -86,7 +86,7 @@ _KEY = "replace(replace(lower({name}), '_', ''), ' ', '')"
 _LINK_KEY = _KEY.format(name="regexp_extract(replace(replace({link}, '[[', ''), ']]', ''), '^[^|#]*')")
 
 # Redirects are followed for at most 50 steps.
-RESOLVED_ARTICLE_RANKING_SQL = f"""
+_RESOLVED = f"""
 WITH RECURSIVE s AS (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM articles),
 named AS (SELECT trim(f[1], {_CONTROL}) AS name, trim(f[2], {_CONTROL}) AS body FROM s WHERE len(f) >= 2),
 r AS (SELECT {_KEY.format(name='name')} AS key, name, body, lower(left(body, 9)) = '#redirect' AS redirect FROM named),
@@ -98,7 +98,10 @@ chain AS (SELECT key, target, 1 AS steps FROM keys WHERE title IS NULL
           UNION SELECT chain.key, keys.target, steps + 1 FROM chain JOIN keys ON keys.key = chain.target
           WHERE keys.title IS NULL AND steps < 50),
 ends AS (SELECT key, key AS article FROM keys WHERE title IS NOT NULL
-         UNION SELECT chain.key, chain.target FROM chain JOIN keys ON keys.key = chain.target WHERE keys.title IS NOT NULL),
+         UNION SELECT chain.key, chain.target FROM chain JOIN keys ON keys.key = chain.target WHERE keys.title IS NOT NULL)
+"""
+
+RESOLVED_ARTICLE_RANKING_SQL = _RESOLVED + f""",
 links AS (SELECT key AS src, unnest(regexp_extract_all(body, '\\[\\[.+?\\]\\]')) AS link FROM r WHERE key <> '' AND NOT redirect),
 e AS (SELECT src, article AS dst FROM links JOIN ends ON ends.key = {_LINK_KEY.format(link='link')}),
 m AS (SELECT src, dst, count(*) / sum(count(*)) OVER (PARTITION BY src) AS share FROM e GROUP BY src, dst),
@@ -107,3 +110,29 @@ r0 AS (SELECT key, title, 0.15 AS rank FROM keys WHERE title IS NOT NULL),
   FROM r0 g LEFT JOIN m ON m.dst = g.key LEFT JOIN r{i - 1} p ON p.key = m.src GROUP BY g.key, g.title)""" for i in range(1, 6)) + """
 SELECT key, title, rank FROM r5
 """
+
+ARTICLE_TRAFFIC_SQL = _RESOLVED + f""",
+l AS (SELECT DISTINCT file_name, line_no, string_split(line, ' ') AS p FROM pagecounts),
+w AS (SELECT {_KEY.format(name='url_decode(p[3])')} AS key, TRY_CAST(p[4] AS INTEGER) AS views FROM l
+      WHERE p[2] = 'en' AND p[3] NOT IN ('', '\\N') AND regexp_full_match(p[4], '-?[0-9]+') AND TRY_CAST(p[4] AS INTEGER) IS NOT NULL),
+t AS (SELECT coalesce(article, w.key) AS key, sum(views) AS views FROM w LEFT JOIN ends USING (key) WHERE w.key <> '' GROUP BY 1)
+SELECT key, title, CAST(coalesce(views, 0) AS BIGINT) AS views
+FROM (SELECT key, title FROM keys WHERE title IS NOT NULL) FULL JOIN t USING (key)
+"""
+
+ARTICLE_SEARCH_SQL = f"""
+WITH s AS (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM articles),
+a AS (SELECT trim(f[1], {_CONTROL}) AS title, trim(f[2], {_CONTROL}) AS body FROM s WHERE len(f) >= 2 AND NOT contains(f[2], 'REDIRECT')),
+k AS (SELECT replace(lower(title), ' ', '') AS key, title, body FROM a WHERE title <> ''),
+names AS (SELECT key, min(title) AS title FROM k GROUP BY key),
+texts AS (SELECT DISTINCT key, body AS text FROM k UNION ALL SELECT key, title FROM names),
+words AS (SELECT key, lower(unnest(regexp_extract_all(text, '[\\p{{L}}\\p{{M}}\\p{{N}}]+'))) AS word FROM texts),
+hits AS (SELECT key, word, count(*) AS f, sum(count(*)) OVER (PARTITION BY key) AS length FROM words GROUP BY key, word),
+total AS (SELECT (SELECT count(*) FROM names) AS n_articles, (SELECT count(*) FROM words) / (SELECT count(*) FROM names) AS mean),
+holding AS (SELECT word, count(*) AS n FROM hits GROUP BY word),
+asked AS (SELECT phrase, unnest(string_split(phrase, ' ')) AS word FROM (VALUES ('berkeley'), ('berkeley hills')) p(phrase)),
+scores AS (SELECT phrase, title, round(sum(ln(1 + (n_articles - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean)), 6) AS score
+           FROM asked JOIN holding USING (word) JOIN hits USING (word) JOIN names USING (key), total GROUP BY phrase, title)
+SELECT phrase, CAST(row_number() OVER (PARTITION BY phrase ORDER BY score DESC, title) AS INTEGER) AS rank, title, score
+FROM scores QUALIFY rank <= 10
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from sitelens.operators import factor_model as fm
 from sitelens.operators import ratings as rt
+from sitelens.operators import recommendation_quality as rq
 from sitelens.operators import similarity
 from sitelens.session import scratch_path
 from sitelens.sources.tables import read_table, table_path
@@ -214,6 +215,33 @@ def unseen_recommendations_job(spark: SparkSession, ratings_path: str, answers_p
     return spark.read.parquet(output_path).select("user_id", "rank", "item_id", "score")
 
 
+def recommendation_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality test over the ratings table, with its result in the scratch folder."""
+    return recommendation_quality_job(spark, table_path(base_dir, "ratings"), scratch_path(spark, "recommendation-quality"))
+
+
+def recommendation_quality_job(spark: SparkSession, ratings_path: str, output_path: str, liked: float = 4, k: int = 10,
+                               report=print) -> DataFrame:
+    """Count how many of a factor model's ``k`` best items, and of the ``k`` most rated ones, each user went on to
+    rate at least ``liked``.
+
+    Writes one row per user with such items to a new folder, and reports precision and recall of both lists.
+    """
+    training, test = rq.split_by_time_digit(spark.read.parquet(ratings_path))
+    training = training.persist()
+    relevant = rq.liked_later(training, test, liked).persist()
+    rq.recommendation_quality(training, relevant, k).write.mode("errorifexists").parquet(output_path)
+    training.unpersist()
+    relevant.unpersist()
+    table = spark.read.parquet(output_path)
+    total = table.agg(F.sum("popular_hits").alias("popular"), F.sum("model_hits").alias("model"),
+                      F.sum("relevant").alias("relevant"), F.sum(F.size("model_items")).alias("shown")).first()
+    for name in ("model", "popular"):
+        if total["relevant"]:
+            report(f"{name}: precision {total[name] / total['shown']:.4f}, recall {total[name] / total['relevant']:.4f}")
+    return table
+
+
 # ---------------------------------------------------------------- text inputs and the job
 
 RATING_TEXT_SCHEMA = T.StructType([

@@ -59,6 +59,8 @@ CASES = [
     (links.missing_link_targets, links_sql.MISSING_LINK_TARGETS_SQL),
     (links.link_distances, links_sql.LINK_DISTANCES_SQL),
     (links.resolved_article_ranking, links_sql.RESOLVED_ARTICLE_RANKING_SQL),
+    (links.article_search, links_sql.ARTICLE_SEARCH_SQL),
+    (links.article_traffic, links_sql.ARTICLE_TRAFFIC_SQL),
     (ratings.similar_movies, ratings_sql.SIMILAR_MOVIES_SQL),
     (ratings.top_movies_per_genre, ratings_sql.TOP_MOVIES_PER_GENRE_SQL),
     (social.triangle_counts, social_sql.TRIANGLE_COUNTS_SQL),

@@ -157,8 +157,10 @@ def _known_values(values: DataFrame) -> DataFrame:
 
 
 def contextual_spans(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, text_hash, found)``: the values known by their context, for texts that have any."""
-    values = _values(documents, key, text)
+    """``(key, text_hash, found)``: the values known by their context, for texts that have any.
+
+    The values are written once, as both the graph and the result read them."""
+    values = RoundStore(documents.sparkSession, "values").save(_values(documents, key, text))
     span = F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", F.lit(FOUND).alias("kind"), "value").cast(SPAN)
     return (values.where(~F.col("seed")).join(_known_values(values), "instance", "left_semi")
             .groupBy("key", "text_hash").agg(F.collect_set(span).alias("found")))

@@ -222,19 +222,16 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         "group", F.coalesce("group", "set_id"))
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     grouped = store.save(grouped.join(mixed.select("shingle"), "shingle", "left_semi"))
-    # Sets of one size, place and group are alike here. Pairing such classes first skips whole blocks of
-    # pairs that share a template but leave no room, and all pairs within a large group.
+    # All sets of one size and place have the same room, so these are paired first. That skips whole blocks
+    # of pairs that share a template but leave no room, and blocks that lie within one group.
     cell = ["shingle", "size", "place"]
-    cells, classes = grouped.select(cell).distinct(), grouped.select(*cell, "group").distinct()
-    other = {"size": "other_size", "place": "other_place", "group": "other_group", "set_id": "b"}
+    cells = grouped.groupBy(cell).agg(F.min("group").alias("low"), F.max("group").alias("high"))
     x, y = cells.alias("x"), cells.alias("y")
-    fitting = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & room("x", "y")).select(
-        "x.*", F.col("y.size").alias("other_size"), F.col("y.place").alias("other_place"))
-    matched = classes.join(fitting, cell).join(
-        classes.withColumnsRenamed(other), ["shingle", "other_size", "other_place"]).where("group < other_group")
-    across = (matched.join(grouped, [*cell, "group"]).withColumnRenamed("set_id", "a")
-              .join(grouped.withColumnsRenamed(other), ["shingle", "other_size", "other_place", "other_group"])
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    fitting = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.low") < F.col("y.high")) & room("x", "y")).select(
+        *[f"x.{c}" for c in cell], F.col("y.size").alias("other_size"), F.col("y.place").alias("other_place"))
+    others = grouped.withColumnsRenamed({"size": "other_size", "place": "other_place", "group": "other_group", "set_id": "b"})
+    across = (grouped.join(fitting, cell).join(others, ["shingle", "other_size", "other_place"]).where("group < other_group")
+              .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct())
     across = store.save(_possible(across, profiles))
     more = store.save(_links(documents, text, across))
     if not more.isEmpty():

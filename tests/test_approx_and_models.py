@@ -101,6 +101,20 @@ def test_grid_search_prefers_small_lambda(spark, splits):
     assert fm.recommend_for_user(sel.best_model, 123456789, 5).count() == 0
 
 
+def test_small_ratings_take_few_blocks(spark):
+    # Made-up ratings. Each iteration runs a task per block, however few ratings there are.
+    rows = spark.createDataFrame([(u, i, float(u % 3 + i % 3)) for u in range(9) for i in range(9)],
+                                 "user_id int, item_id int, rating double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        sel = fm.grid_search(rows, rows, ranks=(2,), iterations=(1, 2), lambdas=(0.1,))
+        assert sel.best_model.itemFactors.rdd.getNumPartitions() == fm.LEAST_BLOCKS
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r["rank"], r["iterations"]) for r in sel.metrics.collect()] == [(2, 1), (2, 2)]
+
+
 def test_recommend_all_users(spark, splits, scratch):
     model = fm.fit(splits.training)
     recs = fm.recommend_all(model, k=10)

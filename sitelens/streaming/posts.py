@@ -62,7 +62,8 @@ class FirstArrivalLog:
     def read(self, spark: SparkSession) -> DataFrame:
         rows = read_written(spark, self.path, STORED, PARTITIONS)
         latest = rows.groupBy("batch_id").agg(F.max("run").alias("run"))
-        return rows.join(latest, ["batch_id", "run"], "left_semi").select(*COLUMNS)
+        # One row per batch. Dealt out by batch, all posts of a batch would go to one task.
+        return rows.join(F.broadcast(latest), ["batch_id", "run"], "left_semi").select(*COLUMNS)
 
 
 def run_dedupe(posts: DataFrame, sink_path: str, checkpoint_path: str, trigger: str | None = None, wait: bool = True):

@@ -83,7 +83,8 @@ class AppendLog:
     def read(self, spark: SparkSession) -> DataFrame:
         rows = read_written(spark, self.path, self.schema, {"batch_id": "bigint", "run": "string"})
         latest = rows.groupBy("batch_id").agg(F.max("run").alias("run"))
-        return rows.join(latest, ["batch_id", "run"], "left_semi").drop("batch_id", "run")
+        # One row per batch. Dealt out by batch, all rows of a batch would go to one task.
+        return rows.join(F.broadcast(latest), ["batch_id", "run"], "left_semi").drop("batch_id", "run")
 
 
 class CurrentFolders:

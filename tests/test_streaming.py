@@ -188,3 +188,18 @@ def test_of_two_merges_at_once_one_commits(spark, scratch):
     assert [tuple(r) for r in table.current().collect()] == [("A", 5, 1)]
     table.merge(lines)
     assert [tuple(r) for r in table.current().collect()] == [("A", 12, 2)]
+
+
+def test_reading_first_arrivals_keeps_the_posts_of_a_batch_apart(spark, scratch):
+    # Made-up post. A join dealt out by batch would put all posts of a batch into one task.
+    log = spo.FirstArrivalLog(os.path.join(scratch, "arrivals"))
+    post = "1L post_id, now() created_at, now() received_at, 2L author_id, 'en' lang, 'made up' text"
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        log(spark.sql(f"SELECT {post}"), 0)
+        read = log.read(spark)
+        assert "SortMergeJoin" not in read._jdf.queryExecution().executedPlan().toString()
+        assert read.count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +139,25 @@ def test_recommend_all_settles_ties_by_item(spark):
     for r in fm.recommend_all(model, k=10).orderBy("user_id", "rank").collect():
         found.setdefault(r["user_id"], []).append(r["item_id"])
     assert found == {u: list(range(100, 110)) for u in range(6)}
+
+
+def test_best_items_equal_a_full_sort():
+    # Made-up factors; the first items are alike, so that their scores tie.
+    rng = np.random.default_rng(3)
+    u, v = rng.normal(size=(50, 8)).astype(np.float32), rng.normal(size=(2000, 8)).astype(np.float32)
+    v[:40] = v[0]
+    ids = rng.permutation(5000)[:2000]
+    for n in (3, 40, 2000):
+        got = fm._best_items(np.arange(50), u, ids[:n], v[:n], 10).to_pylist()
+        scores = np.zeros((50, n))
+        for a, b in zip(u.T.astype(np.float64), v[:n].T.astype(np.float64)):
+            scores += np.outer(a, b)
+        want = [(i, int(ids[j])) for i in range(50) for j in np.lexsort((ids[:n], -scores[i]))[:10]]
+        assert [(r["user_id"], r["item_id"]) for r in got] == want
+
+
+def test_recommending_to_all_compares_no_single_pairs_in_a_join(spark):
+    # Made-up ratings. A join on scores takes one step per user and item, in every task.
+    rows = [(u, i, float((u + i) % 5)) for u in range(6) for i in range(20)]
+    model = fm.fit(spark.createDataFrame(rows, "user_id int, item_id int, rating double"), iterations=1)
+    assert "NestedLoop" not in fm.recommend_all(model)._jdf.queryExecution().executedPlan().toString()

@@ -116,6 +116,15 @@ def test_small_ratings_take_few_blocks(spark):
     assert [(r["rank"], r["iterations"]) for r in sel.metrics.collect()] == [(2, 1), (2, 2)]
 
 
+def test_fits_at_the_same_time_take_fewer_blocks(spark):
+    # Made-up ratings. Eight fits with all the blocks of a single one mostly wait for each other's tasks.
+    rows = spark.createDataFrame([(u, i, float(u % 3 + i % 3)) for u in range(9) for i in range(9)],
+                                 "user_id int, item_id int, rating double")
+    sel = fm.grid_search(rows, rows, ranks=(1, 2), iterations=(1, 2), lambdas=(0.1, 1.0))
+    assert sel.best_model.itemFactors.rdd.getNumPartitions() == 3
+    assert [r["best"] for r in sel.metrics.collect()].count(True) == 1
+
+
 def test_recommend_all_users(spark, splits, scratch):
     model = fm.fit(splits.training)
     recs = fm.recommend_all(model, k=10)

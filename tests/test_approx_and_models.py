@@ -122,6 +122,7 @@ def test_fits_at_the_same_time_take_fewer_blocks(spark):
                                  "user_id int, item_id int, rating double")
     sel = fm.grid_search(rows, rows, ranks=(1, 2), iterations=(1, 2), lambdas=(0.1, 1.0))
     assert sel.best_model.itemFactors.rdd.getNumPartitions() == 3
+    assert "LocalTableScan" in sel.metrics._jdf.queryExecution().executedPlan().toString()
     assert [r["best"] for r in sel.metrics.collect()].count(True) == 1
 
 

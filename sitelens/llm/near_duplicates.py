@@ -206,33 +206,18 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         "low": F.min("set_id").over(block), "high": F.max("set_id").over(block)})
         .where("low < high").drop("low", "high"))
 
-    def room(a: str, b: str) -> Column:
-        """Whether the sizes, and what follows the shared shingle in both orders, allow the overlap."""
-        rest = f"least({a}.size - {a}.place, {b}.size - {b}.place)"
-        return F.expr(f"100 * least({a}.size, {b}.size) >= {PERCENT} * greatest({a}.size, {b}.size)"
-                      f" and {100 + PERCENT} * {rest} >= {PERCENT} * ({a}.size + {b}.size)")
-
-    stars = shared.alias("s").where("s.set_id != center.set_id").where(room("s", "center")).select(
+    stars = shared.alias("s").where("s.set_id != center.set_id").where(_room("s", "center")).select(
         F.least("center.set_id", "s.set_id").alias("a"), F.greatest("center.set_id", "s.set_id").alias("b")).distinct()
     stars = store.save(_possible(stars, profiles))
     links = store.save(_links(documents, text, stars))
     group = _groups(links)
 
-    grouped = shared.drop("center").distinct().join(group, "set_id", "left").withColumn(
+    # Dealt out by set before repeated entries go, so that the groups join without another shuffle.
+    grouped = shared.drop("center").repartition("set_id").distinct().join(group, "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id"))
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     grouped = store.save(grouped.join(mixed.select("shingle"), "shingle", "left_semi"))
-    # All sets of one size and place have the same room, so these are paired first. That skips whole blocks
-    # of pairs that share a template but leave no room, and blocks that lie within one group.
-    cell = ["shingle", "size", "place"]
-    cells = grouped.groupBy(cell).agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    x, y = cells.alias("x"), cells.alias("y")
-    fitting = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.low") < F.col("y.high")) & room("x", "y")).select(
-        *[f"x.{c}" for c in cell], F.col("y.size").alias("other_size"), F.col("y.place").alias("other_place"))
-    others = grouped.withColumnsRenamed({"size": "other_size", "place": "other_place", "group": "other_group", "set_id": "b"})
-    across = (grouped.join(fitting, cell).join(others, ["shingle", "other_size", "other_place"]).where("group < other_group")
-              .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct())
-    across = store.save(_possible(across, profiles))
+    across = store.save(_possible(_across(grouped), profiles))
     more = store.save(_links(documents, text, across))
     if not more.isEmpty():
         group = _groups(links.union(more))
@@ -246,6 +231,31 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "key").alias("component_id"))
 
 
+def _room(a: str, b: str) -> Column:
+    """Whether the sizes, and what follows the shared shingle in both orders, allow the overlap."""
+    rest = f"least({a}.size - {a}.place, {b}.size - {b}.place)"
+    return F.expr(f"100 * least({a}.size, {b}.size) >= {PERCENT} * greatest({a}.size, {b}.size)"
+                  f" and {100 + PERCENT} * {rest} >= {PERCENT} * ({a}.size + {b}.size)")
+
+
+def _across(grouped: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of sets that share a shingle and have room for a link, but are in different groups.
+
+    All sets of one size and place have the same room, so these are paired first. That skips whole blocks
+    of pairs that share a template but leave no room, and blocks that lie within one group. Both sides of
+    each join read the same rows, so Spark shuffles them once.
+    """
+    cells = grouped.repartition("shingle").groupBy("shingle", "size", "place").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"))
+    x, y = cells.alias("x"), cells.alias("y")
+    fitting = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.low") < F.col("y.high")) & _room("x", "y")).select(
+        "x.shingle", "x.size", "x.place", F.col("y.size").alias("other_size"), F.col("y.place").alias("other_place"))
+    first = grouped.alias("s").join(fitting.alias("f"), [F.col(f"s.{c}") == F.col(f"f.{c}") for c in ("shingle", "size", "place")])
+    both = first.join(grouped.alias("o"), (F.col("f.shingle") == F.col("o.shingle")) & (F.col("f.other_size") == F.col("o.size"))
+                      & (F.col("f.other_place") == F.col("o.place")) & (F.col("s.group") < F.col("o.group")))
+    return both.select(F.least("s.set_id", "o.set_id").alias("a"), F.greatest("s.set_id", "o.set_id").alias("b")).distinct()
+
+
 def _groups(links: DataFrame) -> DataFrame:
     """``(set_id, group)`` for the sets that have a link."""
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()

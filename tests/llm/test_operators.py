@@ -347,3 +347,17 @@ def test_identifiers_at_the_end_of_a_long_chain(spark):
     personal_data.find_personal_data], ids=lambda run: run.__name__)
 def test_empty_tables(spark, run):
     assert run(table(spark, ["x"]).limit(0)).collect() == []
+
+
+def test_pairs_across_groups_shuffle_their_sets_once(spark):
+    # Made-up sets: three share a shingle, of which two are in one group and one is too small for a link with them.
+    rows = [(7, 1, 100, 2, 1), (7, 2, 100, 3, 1), (7, 3, 98, 2, 3), (7, 4, 40, 2, 4), (8, 5, 50, 0, 5), (8, 6, 50, 0, 6)]
+    schema = "shingle long, set_id long, size long, place long, `group` long"
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = near_duplicates._across(spark.createDataFrame(rows, schema))
+        assert sorted(map(tuple, pairs.collect())) == [(1, 3), (2, 3), (5, 6)]
+        assert pairs._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.operators.partners import best_partners, packed_ids, packed_partners
 from sitelens.operators.skew import join_in_parts
 
 
@@ -20,18 +21,12 @@ def similar_items(likes: DataFrame, k: int = 10) -> DataFrame:
     """``(item_id, rank, similar_item_id, common, similarity)``: for each item the ``k`` items most similar to it.
 
     ``common`` users like both items, and ``similarity`` is their share of those who like at least one.
-    Every pair of items that one user likes is counted, once for both directions. A user who likes very
-    many items is shared out over several tasks.
+    Every pair of items that one user likes is counted. Only the users' lists are shuffled, never the pairs,
+    so a user who likes very many items costs little more than the length of the list.
     """
-    item = likes.select("user_id", F.col("item_id").alias("a"))
-    other = likes.select("user_id", F.col("item_id").alias("b"))
-    pairs = join_in_parts(item, other, "user_id").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("common"))
     fans = likes.groupBy("item_id").agg(F.count("*").alias("fans"))
-    rated = (pairs.join(fans.select(F.col("item_id").alias("a"), F.col("fans").alias("fans_a")), "a")
-             .join(fans.select(F.col("item_id").alias("b"), F.col("fans").alias("fans_b")), "b")
-             .withColumn("similarity", F.col("common") / (F.col("fans_a") + F.col("fans_b") - F.col("common"))))
-    both = F.array(F.struct(F.col("a").alias("item_id"), F.col("b").alias("similar_item_id")),
-                   F.struct(F.col("b").alias("item_id"), F.col("a").alias("similar_item_id")))
-    order = Window.partitionBy("item_id").orderBy(F.desc("similarity"), F.desc("common"), "similar_item_id")
-    return (rated.select("common", "similarity", F.inline(both)).withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k).select("item_id", "rank", "similar_item_id", "common", "similarity"))
+    liked = likes.join(fans, "item_id")
+    item, size = F.col("item_id"), F.col("fans")
+    met = join_in_parts(packed_ids(liked, "user_id", item, size), packed_partners(liked, "user_id", item, size), "user_id")
+    return best_partners(met, k, share=True).select(
+        F.col("a").alias("item_id"), "rank", F.col("b").alias("similar_item_id"), "common", F.col("score").alias("similarity"))

@@ -2,12 +2,13 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from sitelens.operators import circles, distances, factor_model, redirects, similarity, skew
+from sitelens.operators import circles, distances, factor_model, partners, redirects, similarity, skew
 from sitelens.operators import ratings as rt
 from sitelens.plans import links, ratings
 
@@ -100,6 +101,26 @@ def test_similar_items_of_a_user_who_likes_all(spark, monkeypatch, most):
     assert {(*r[:4], round(r[4], 9)) for r in similarity.similar_items(liked, k=4).collect()} == want
 
 
+def shuffles_pairs(found):
+    """Whether rows are dealt out by two ids together, as pairs are when they are counted after a shuffle."""
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search(r"hashpartitioning\((a|id)#\d+L?, (b|suggested_id)#", plan))
+
+
+def test_similar_items_shuffle_no_pairs(spark):
+    likes = pairs(spark, [(1, 10), (1, 11), (2, 10)], "user_id long, item_id long")
+    assert not shuffles_pairs(similarity.similar_items(likes))
+
+
+def test_partners_of_small_blocks(spark, monkeypatch):
+    draw = random.Random(4)
+    rows = {(draw.randrange(30), draw.randrange(40)) for _ in range(250)}
+    likes = pairs(spark, list(rows), "user_id long, item_id long")
+    whole = set(similarity.similar_items(likes, k=3).collect())
+    monkeypatch.setattr(partners, "LINKS_TOGETHER", 60)
+    assert set(similarity.similar_items(likes, k=3).collect()) == whole
+
+
 @pytest.fixture(scope="module")
 def taste(spark):
     """Ratings of 30 users for 60 items; user 7 has rated nearly everything."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.operators.components import distinct_edges
 from sitelens.operators.iterative import RoundStore
+from sitelens.operators.partners import best_partners, known_partners, packed_ids, packed_partners
 from sitelens.operators.skew import join_in_parts
 
 
@@ -38,15 +39,12 @@ def follow_suggestions(likes: DataFrame, k: int = 10) -> DataFrame:
     """``(id, rank, suggested_id, common)``: for each person the ``k`` others that most of those they like
     like in turn, without themselves and those they like already; equal counts by ascending id.
 
-    Someone with very many followers links each of them to everyone they like themselves; these pairs are
-    counted where they arise, and the followers of such a person are shared out over several tasks.
+    Someone with very many followers links each of them to everyone they like themselves. These pairs are
+    counted where they arise; only the lists of likes are shuffled.
     """
     pairs = likes.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    followers = pairs.select(F.col("src").alias("id"), F.col("dst").alias("via"))
-    onward = pairs.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
-    paths = join_in_parts(followers, onward, "via").where(F.col("id") != F.col("suggested_id"))
-    common = paths.groupBy("id", "suggested_id").agg(F.count("*").alias("common"))
-    new = common.join(pairs.select(F.col("src").alias("id"), F.col("dst").alias("suggested_id")), ["id", "suggested_id"], "left_anti")
-    order = Window.partitionBy("id").orderBy(F.desc("common"), "suggested_id")
-    return (new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("id", "rank", "suggested_id", "common"))
+    followers = packed_ids(pairs.withColumnRenamed("dst", "via"), "via", F.col("src"))
+    onward = packed_partners(pairs.withColumnRenamed("src", "via"), "via", F.col("dst"))
+    met = join_in_parts(followers, onward, "via").drop("via").withColumn("known", F.lit(False))
+    return best_partners(met.unionByName(known_partners(onward, "via")), k).select(
+        F.col("a").alias("id"), "rank", F.col("b").alias("suggested_id"), "common")

@@ -112,6 +112,16 @@ def test_similar_items_shuffle_no_pairs(spark):
     assert not shuffles_pairs(similarity.similar_items(likes))
 
 
+def test_follow_suggestions_shuffle_no_pairs(spark):
+    assert not shuffles_pairs(circles.follow_suggestions(pairs(spark, [(1, 2), (2, 3), (4, 2)])))
+
+
+def test_suggestions_of_small_blocks(spark, likes, monkeypatch):
+    whole = set(circles.follow_suggestions(pairs(spark, likes), k=3).collect())
+    monkeypatch.setattr(partners, "LINKS_TOGETHER", 40)
+    assert set(circles.follow_suggestions(pairs(spark, likes), k=3).collect()) == whole
+
+
 def test_partners_of_small_blocks(spark, monkeypatch):
     draw = random.Random(4)
     rows = {(draw.randrange(30), draw.randrange(40)) for _ in range(250)}
